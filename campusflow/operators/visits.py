@@ -63,7 +63,8 @@ def paired_visit_hours(events: DataFrame) -> DataFrame:
         .alias("next_dir"),
     )
 
-    is_visit = (F.col("direction") == ENTRY) & (F.col("next_dir") == EXIT)
+    # An event with nothing after it has a null next direction: not a visit.
+    is_visit = F.coalesce((F.col("direction") == ENTRY) & (F.col("next_dir") == EXIT), F.lit(False))
     seconds = F.when(is_visit, F.timestamp_diff("SECOND", F.col("ts"), F.col("next_ts")))
     # Each event counts in its own year; a visit also credits its exit's year
     # with one paired exit, so that exit is not counted as unpaired there.
