@@ -165,3 +165,13 @@ def approx_distinct_publications(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_publications(
         facts.publication_facts(_publication_events(spark, folder))
     )
+
+
+def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the stored report by merging both logs in quarterly landing slices."""
+    from campusflow.plans.incremental import refresh_by_landing_period
+
+    attendance, publications = _logs(spark, folder)
+    return refresh_by_landing_period(
+        attendance, publications, fresh_dir(spark, "report-store"), period="quarter"
+    )
