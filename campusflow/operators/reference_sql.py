@@ -144,8 +144,9 @@ FROM classified_lines GROUP BY 1, 2
 """
 
 REPEATED_LINES_SQL = CLASSIFIED_LINES + """
-SELECT log, line, count(*) AS copies, min(landed_at) AS first_landed,
-       max(landed_at) AS last_landed
+SELECT log, line, count(*) AS copies,
+       CAST(min(landed_at) AS TIMESTAMP) AS first_landed,
+       CAST(max(landed_at) AS TIMESTAMP) AS last_landed
 FROM raw_lines GROUP BY log, line HAVING count(*) >= 2
 """
 
