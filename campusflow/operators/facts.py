@@ -15,7 +15,7 @@ anything crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN = -(2**31)
@@ -27,8 +27,8 @@ def _line_id(events: DataFrame) -> list[str]:
     return ["line_id"] if "line_id" in events.columns else []
 
 
-def attendance_facts(events: DataFrame) -> DataFrame:
-    """(line_id, year, person_id, signed_hour, direction) per typed attendance event.
+def attendance_fact_columns() -> dict[str, Column]:
+    """year, person_id, signed_hour, direction over typed attendance columns.
 
     ``signed_hour`` is the hour of day (0-23) times the direction.  A product
     outside the 32-bit range fails the job whatever the session's ANSI
@@ -38,20 +38,33 @@ def attendance_facts(events: DataFrame) -> DataFrame:
     signed_hour = F.when(product.between(INT_MIN, INT_MAX), product.cast("int")).otherwise(
         F.raise_error(F.lit("signed hour outside the 32-bit integer range"))
     )
-    return events.select(
-        *_line_id(events),
-        F.year("ts").alias("year"),
-        "person_id",
-        signed_hour.alias("signed_hour"),
-        "direction",
-    )
+    return {
+        "year": F.year("ts"),
+        "person_id": F.col("person_id"),
+        "signed_hour": signed_hour,
+        "direction": F.col("direction"),
+    }
+
+
+def publication_fact_columns() -> dict[str, Column]:
+    """year, person_id, publication_id over typed publication columns."""
+    return {
+        "year": F.year("ts"),
+        "person_id": F.col("person_id"),
+        "publication_id": F.col("publication_id"),
+    }
+
+
+def attendance_facts(events: DataFrame) -> DataFrame:
+    """(line_id, year, person_id, signed_hour, direction) per typed attendance event."""
+    columns = [c.alias(name) for name, c in attendance_fact_columns().items()]
+    return events.select(*_line_id(events), *columns)
 
 
 def publication_facts(events: DataFrame) -> DataFrame:
     """(line_id, year, person_id, publication_id) per typed authorship event."""
-    return events.select(
-        *_line_id(events), F.year("ts").alias("year"), "person_id", "publication_id"
-    )
+    columns = [c.alias(name) for name, c in publication_fact_columns().items()]
+    return events.select(*_line_id(events), *columns)
 
 
 def distinct_attendance(facts: DataFrame) -> DataFrame:

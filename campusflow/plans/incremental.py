@@ -109,6 +109,7 @@ class ReportStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._version: int | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -142,8 +143,18 @@ class ReportStore:
         return self._read("quarantine", QUARANTINE_SCHEMA).drop("slice")
 
     def current_version(self) -> int:
-        latest = self._read("commits", COMMITS_SCHEMA).agg(F.max("version")).first()[0]
-        return 0 if latest is None else int(latest)
+        """The highest committed report version (read once, then tracked by this writer)."""
+        if self._version is None:
+            latest = self._read("commits", COMMITS_SCHEMA).agg(F.max("version")).first()[0]
+            self._version = 0 if latest is None else int(latest)
+        return self._version
+
+    def commit(self, version: int, slice_id: str) -> None:
+        """Record ``version`` as the current report, written for ``slice_id``."""
+        self.spark.createDataFrame([(version, slice_id)], "version long, slice string").select(
+            "version", "slice", F.current_timestamp().alias("committed_at")
+        ).write.mode("append").parquet(self.path("commits"))
+        self._version = version
 
     def report(self) -> DataFrame:
         """(year, person_id, count_pub, hours): the latest committed report."""
@@ -167,14 +178,13 @@ def apply_slice(
     attendance_rows: DataFrame,
     publication_rows: DataFrame,
     slice_id: str,
-) -> DataFrame:
-    """Merge one slice of raw log rows into the store; return the new report.
+) -> int:
+    """Merge one slice of raw log rows into the store; return the new report version.
 
     Both inputs hold ``line_id`` and ``line``.  Unreadable lines go to the
     slice's quarantine; readable ones become facts; the report rows whose
     keys the slice touches are rebuilt and a new report version committed.
     """
-    spark = store.spark
     classified_att = classify_lines(attendance_rows, ATTENDANCE).persist()
     classified_pub = classify_lines(publication_rows, PUBLICATION).persist()
     try:
@@ -233,12 +243,8 @@ def apply_slice(
     carried.unionByName(rebuilt).write.mode("overwrite").parquet(
         store.path(f"report/version={version}")
     )
-    spark.createDataFrame(
-        [(version, slice_id)], "version long, slice string"
-    ).select("version", "slice", F.current_timestamp().alias("committed_at")).write.mode(
-        "append"
-    ).parquet(store.path("commits"))
-    return store.report()
+    store.commit(version, slice_id)
+    return version
 
 
 def refresh_by_landing_period(
@@ -250,29 +256,31 @@ def refresh_by_landing_period(
     """Apply both logs to a new store one landing period at a time; return the report.
 
     ``period`` is a ``date_trunc`` unit of ``landed_at`` (``day``, ``week``,
-    ``month``, ``quarter``, ``year``).  Only the list of period starts, one
-    value per period, reaches the driver; each period is a filtered read of
-    the logs, which Parquet row-group statistics on ``landed_at`` can skip.
+    ``month``, ``quarter``, ``year``).  Only the period starts, one value per
+    period, reach the driver.  Each slice is read with a plain range
+    predicate on ``landed_at``, which Parquet pushes down to row-group
+    statistics, so a slice does not scan the whole log.
     """
     spark = attendance_log.sparkSession
     store = ReportStore(spark, store_root).create()
-
-    def period_of(df: DataFrame):
-        return F.date_format(F.date_trunc(period, F.col("landed_at")), "yyyyMMdd")
-
-    periods = (
-        attendance_log.select(period_of(attendance_log).alias("p"))
-        .unionByName(publication_log.select(period_of(publication_log).alias("p")))
+    # Period starts as epoch microseconds: no time-zone round trip through Python.
+    start_of = F.unix_micros(F.date_trunc(period, "landed_at")).alias("start")
+    starts = [
+        row["start"]
+        for row in attendance_log.select(start_of)
+        .unionByName(publication_log.select(start_of))
         .distinct()
-        .orderBy("p")
+        .orderBy("start")
         .collect()
-    )
-    for row in periods:
-        key = row["p"]
+    ]
+    for index, start in enumerate(starts):
+        in_slice = F.col("landed_at") >= F.timestamp_micros(F.lit(start))
+        if index + 1 < len(starts):
+            in_slice = in_slice & (F.col("landed_at") < F.timestamp_micros(F.lit(starts[index + 1])))
         apply_slice(
             store,
-            attendance_log.where(period_of(attendance_log) == key).select("line_id", "line"),
-            publication_log.where(period_of(publication_log) == key).select("line_id", "line"),
-            slice_id=f"landed-{key}",
+            attendance_log.where(in_slice).select("line_id", "line"),
+            publication_log.where(in_slice).select("line_id", "line"),
+            slice_id=f"landed-{start}",
         )
     return store.report()

@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.operators.facts import (
+    attendance_fact_columns,
     attendance_facts,
     distinct_attendance,
     distinct_publications,
+    publication_fact_columns,
     publication_facts,
 )
 from campusflow.operators.parsing import (
@@ -65,15 +67,18 @@ def readable_events(lines: DataFrame, kind: str, line_col: str = "line") -> Data
     return keep_rows(classify_lines(lines, kind, line_col), is_readable(), columns)
 
 
-def report_from_events(attendance_events: DataFrame, publication_events: DataFrame) -> DataFrame:
-    """The report from typed events: de-duplicate, aggregate per year, match."""
-    hours = yearly_hours(distinct_attendance(attendance_facts(attendance_events)))
-    publications = yearly_publications(
-        distinct_publications(publication_facts(publication_events))
-    )
+def report_from_facts(attendance_fact_rows: DataFrame, publication_fact_rows: DataFrame) -> DataFrame:
+    """The report from fact rows: de-duplicate, aggregate per year, match."""
+    hours = yearly_hours(distinct_attendance(attendance_fact_rows))
+    publications = yearly_publications(distinct_publications(publication_fact_rows))
     return combine_yearly(hours, publications)
 
 
+def report_from_events(attendance_events: DataFrame, publication_events: DataFrame) -> DataFrame:
+    """The report from typed events."""
+    return report_from_facts(attendance_facts(attendance_events), publication_facts(publication_events))
+
+
 def yearly_report(
     attendance_lines: DataFrame, publication_lines: DataFrame, line_col: str = "line"
 ) -> DataFrame:
@@ -114,11 +119,61 @@ def quarantined_report(
     return QuarantinedReport(report, invalid_lines(attendance_log, publication_log))
 
 
+QUARANTINE_COLUMNS = ["log", "line_id", "line", "reason"]
+
+
+def _fact_columns(kind: str) -> dict[str, Column]:
+    return attendance_fact_columns() if kind == ATTENDANCE else publication_fact_columns()
+
+
+def classified_rows(lines: DataFrame, kind: str) -> DataFrame:
+    """One compact row per input line: its outcome plus quarantine or fact columns.
+
+    ``outcome`` is ``fact`` or ``quarantine``.  Quarantine rows carry
+    (log, line_id, line, reason); fact rows carry the fact columns of the log
+    and nulls elsewhere, so a readable line costs a few small values.
+    """
+    readable = is_readable()
+    return classify_lines(lines, kind).select(
+        F.when(readable, F.lit("fact")).otherwise(F.lit("quarantine")).alias("outcome"),
+        F.lit(kind).alias("log"),
+        F.when(~readable, F.col("line_id")).alias("line_id"),
+        F.when(~readable, F.col("line")).alias("line"),
+        F.col("reason"),
+        *[F.when(readable, column).alias(name) for name, column in _fact_columns(kind).items()],
+    )
+
+
 def write_quarantined_report(
     attendance_log: DataFrame, publication_log: DataFrame, target: str
 ) -> DataFrame:
-    """Write ``target``/quarantine and ``target``/report as Parquet; return the stored report."""
-    result = quarantined_report(attendance_log, publication_log)
-    result.quarantine.write.mode("errorifexists").parquet(f"{target}/quarantine")
-    result.report.write.mode("errorifexists").parquet(f"{target}/report")
-    return result.report.sparkSession.read.parquet(f"{target}/report")
+    """Validate every line once; write quarantine and report tables; return the stored report.
+
+    Each log is scanned and parsed exactly once, into a staged table under
+    ``target``/classified partitioned by outcome.  The quarantine
+    (``target``/quarantine) and the report (``target``/report) are then
+    derived from the staged rows: the report reads only the compact fact
+    partition, and the staged table cuts the lineage back to the raw logs.
+    """
+    spark = attendance_log.sparkSession
+    staged = {}
+    for kind, table in ((ATTENDANCE, attendance_log), (PUBLICATION, publication_log)):
+        rows = classified_rows(table, kind)
+        path = f"{target}/classified/{kind}"
+        rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+        staged[kind] = spark.read.schema(rows.schema).parquet(path)
+
+    quarantine = (
+        staged[ATTENDANCE].where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
+    ).unionByName(
+        staged[PUBLICATION].where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
+    )
+    quarantine.write.mode("errorifexists").parquet(f"{target}/quarantine")
+
+    facts = {
+        kind: staged[kind].where(F.col("outcome") == "fact").select(*_fact_columns(kind).keys())
+        for kind in staged
+    }
+    report = report_from_facts(facts[ATTENDANCE], facts[PUBLICATION])
+    report.write.mode("errorifexists").parquet(f"{target}/report")
+    return spark.read.parquet(f"{target}/report")

@@ -21,12 +21,18 @@ def test_slices_merge_to_batch_result(spark):
     store = ReportStore(spark, os.path.join(tempfile.mkdtemp(), "store")).create()
     a1, p1 = log_table(spark, SLICE_1_A), log_table(spark, SLICE_1_P, 100)
     a2, p2 = log_table(spark, SLICE_2_A, 10), log_table(spark, SLICE_2_P, 110)
-    apply_slice(store, a1, p1, "one")
-    after_two = report_rows(apply_slice(store, a2, p2, "two"))
+    assert apply_slice(store, a1, p1, "one") == 1
+    apply_slice(store, a2, p2, "two")
+    after_two = report_rows(store.report())
     batch = quarantined_report(a1.unionByName(a2), p1.unionByName(p2))
     assert after_two == report_rows(batch.report)
-    assert report_rows(apply_slice(store, a2, p2, "two")) == after_two
-    assert report_rows(apply_slice(store, a1, p1, "one")) == after_two
+    apply_slice(store, a2, p2, "two")
+    assert report_rows(store.report()) == after_two
+    apply_slice(store, a1, p1, "one")
+    assert report_rows(store.report()) == after_two
+    reopened = ReportStore(spark, store.root)
+    assert reopened.current_version() == 4
+    assert report_rows(reopened.report()) == after_two
     assert [r["line"] for r in store.quarantine().collect()] == ["bad line"]
 
 
