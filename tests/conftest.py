@@ -1,21 +1,12 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixture: one local Spark session for the whole test run."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("attendance_log", "publication_log", "campus_roster", "events")
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one test scale (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,32 +24,3 @@ def spark():
     ):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="campusflow-ckpt-"))
     yield session
-
-
-def duck_for(scale: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        path = os.path.join(data_dir(scale), f"{table}.parquet")
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def normalize_value(value):
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, list):
-        return tuple(normalize_value(v) for v in value)
-    return value
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted(
-        (tuple(normalize_value(v) for v in row) for row in df.collect()), key=repr
-    )
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted(
-        (tuple(normalize_value(v) for v in row) for row in con.execute(sql).fetchall()), key=repr
-    )

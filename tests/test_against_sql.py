@@ -9,7 +9,7 @@ import pytest
 
 from campusflow.operators import reference_sql as R
 from campusflow.plans import table_jobs as J
-from conftest import data_dir, duck_for, rows_of_duck, rows_of_spark
+from helpers import data_dir, duck_for, rows_of_duck, rows_of_spark
 
 CASES = [
     (J.normalize_lines, R.NORMALIZED_LINES_SQL),

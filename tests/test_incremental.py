@@ -7,8 +7,7 @@ import tempfile
 
 from campusflow.plans.incremental import ReportStore, apply_slice, refresh_by_landing_period
 from campusflow.plans.report import quarantined_report
-from conftest import data_dir
-from helpers import log_table, report_rows
+from helpers import data_dir, log_table, report_rows
 
 # Made-up lines: badge 7 gains a matching author only in the second slice.
 SLICE_1_A = ["2021-03-01 09:00:00|U|7|-1", "2021-03-01 17:00:00|U|7|1", "bad line"]

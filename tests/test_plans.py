@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators.parsing import classify_lines, is_readable, keep_rows
 from campusflow.plans.report import quarantined_report
-from conftest import data_dir
-from helpers import report_rows
+from helpers import data_dir, report_rows
 
 
 def logs(spark, scale="sf0.01"):
