@@ -64,3 +64,22 @@ def test_duplicate_lines_match_sql(spark, scale):
         assert got[0] == copies
         assert got[1].timestamp() == first.timestamp()
         assert got[2].timestamp() == last.timestamp()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_written_quarantine_matches_sql(spark, scale):
+    import tempfile
+
+    from campusflow.plans.report import write_quarantined_report
+
+    folder = data_dir(scale)
+    target = tempfile.mkdtemp(prefix="campusflow-quarantine-") + "/out"
+    report = write_quarantined_report(
+        spark.read.parquet(f"{folder}/attendance_log.parquet"),
+        spark.read.parquet(f"{folder}/publication_log.parquet"),
+        target,
+    )
+    con = duck_for(scale)
+    assert rows_of_spark(report) == rows_of_duck(con, R.YEARLY_REPORT_SQL)
+    quarantine = spark.read.parquet(f"{target}/quarantine")
+    assert rows_of_spark(quarantine) == rows_of_duck(con, R.INVALID_LINES_SQL)
