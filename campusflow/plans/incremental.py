@@ -4,10 +4,13 @@ Instead of recomputing the report from every line ever landed, each new
 slice of lines (a landed day, a micro-batch of a stream) is applied to a
 store of four Parquet tables under one folder:
 
-``attendance_facts/slice=<id>``, ``publication_facts/slice=<id>``
+``attendance_facts/slice=<id>/year=<y>``, ``publication_facts/slice=<id>/year=<y>``
     the distinct facts of each applied slice.  Facts are small (four ints,
     or three short texts) and only ever de-duplicated on read, so writing a
-    slice's facts is an overwrite of that slice's own folder.
+    slice's facts is an overwrite of that slice's own folder.  The year
+    partitions let a rebuild read only the years a slice touches: the
+    touched keys are a small, filtered join side, so Spark prunes the fact
+    history's year partitions dynamically.
 ``quarantine/slice=<id>``
     the unreadable lines of each slice with their reason.
 ``report/version=<n>`` and ``commits``
@@ -124,7 +127,8 @@ class ReportStore:
             ("publication_facts", PUBLICATION_FACTS_SCHEMA),
             ("quarantine", QUARANTINE_SCHEMA),
         ):
-            empty([], schema).write.mode("errorifexists").partitionBy("slice").parquet(
+            partitions = ["slice", "year"] if "year" in schema.fieldNames() else ["slice"]
+            empty([], schema).write.mode("errorifexists").partitionBy(*partitions).parquet(
                 self.path(table)
             )
         return self
@@ -163,8 +167,13 @@ class ReportStore:
         )
 
 
-def _write_slice(df: DataFrame, store: ReportStore, table: str, slice_id: str) -> None:
-    df.write.mode("overwrite").parquet(store.path(f"{table}/slice={slice_id}"))
+def _write_slice(
+    df: DataFrame, store: ReportStore, table: str, slice_id: str, by_year: bool = False
+) -> None:
+    writer = df.write.mode("overwrite")
+    if by_year:
+        writer = writer.partitionBy("year")
+    writer.parquet(store.path(f"{table}/slice={slice_id}"))
 
 
 def _with_match_key(df: DataFrame) -> DataFrame:
@@ -204,8 +213,8 @@ def apply_slice(
         new_pub = distinct_publications(
             publication_facts(keep_rows(classified_pub, is_readable(), PUBLICATION_EVENT_COLUMNS))
         )
-        _write_slice(new_att, store, "attendance_facts", slice_id)
-        _write_slice(new_pub, store, "publication_facts", slice_id)
+        _write_slice(new_att, store, "attendance_facts", slice_id, by_year=True)
+        _write_slice(new_pub, store, "publication_facts", slice_id, by_year=True)
     finally:
         classified_att.unpersist()
         classified_pub.unpersist()
