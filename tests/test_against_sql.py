@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from campusflow.operators import reference_sql as R
+from campusflow.operators import duckdb_sql as R
 from campusflow.plans import table_jobs as J
 from helpers import data_dir, duck_for, rows_of_duck, rows_of_spark
 
