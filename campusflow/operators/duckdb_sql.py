@@ -265,3 +265,10 @@ WITH texts AS (
 )
 SELECT log, unnest(parts[1:len(parts) - 1]) AS value FROM pieces
 """
+
+REPEATED_ROSTER_LISTINGS_SQL = """
+SELECT person_id, count(*) AS listings,
+       count(DISTINCT lower(trim(organization))) AS organizations,
+       count(DISTINCT badge_kind) AS kinds
+FROM campus_roster GROUP BY person_id HAVING count(*) > 1
+"""

@@ -92,3 +92,32 @@ def unrostered_people(
     )
     listed = roster.select("person_id").where(F.col("person_id").isNotNull())
     return active.join(listed, "person_id", "left_anti")
+
+
+def roster_duplicates(roster: DataFrame) -> DataFrame:
+    """(person_id, listings, organizations, kinds) for badges listed more than once.
+
+    ``organizations`` counts distinct organisation names after trimming
+    spaces and folding case, so a padded or upper-cased copy of the same
+    name is not a conflict; ``kinds`` counts distinct badge kinds.  Nulls are
+    not counted as values.  A badge with more than one organisation or kind
+    is listed inconsistently; one with a single value of each is a plain
+    repeated listing.
+    """
+    normalized = roster.select(
+        "person_id",
+        F.lower(F.trim(F.col("organization"))).alias("organization"),
+        "badge_kind",
+    )
+    # One row per distinct listing first, so each count below is a plain sum.
+    listings = normalized.groupBy("person_id", "organization", "badge_kind").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    per_org = listings.groupBy("person_id", "organization").agg(F.sum("_rows").alias("_rows"))
+    per_kind = listings.groupBy("person_id", "badge_kind").agg(F.lit(1).alias("_one"))
+    orgs = per_org.groupBy("person_id").agg(
+        F.sum("_rows").cast("long").alias("listings"),
+        F.count("organization").alias("organizations"),
+    )
+    kinds = per_kind.groupBy("person_id").agg(F.count("badge_kind").alias("kinds"))
+    return orgs.where(F.col("listings") > 1).join(kinds, "person_id")

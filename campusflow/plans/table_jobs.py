@@ -175,3 +175,7 @@ def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_by_landing_period(
         attendance, publications, fresh_dir(spark, "report-store"), period="quarter"
     )
+
+
+def roster_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.roster_duplicates(read_table(spark, folder, ROSTER_TABLE))

@@ -34,6 +34,7 @@ CASES = [
     (J.report_order, R.ORDERED_REPORT_SQL),
     (J.report_preview, R.REPORT_HEAD_SQL),
     (J.unrostered_people, R.UNLISTED_BADGES_SQL),
+    (J.roster_duplicates, R.REPEATED_ROSTER_LISTINGS_SQL),
     (J.paired_visit_hours, R.PAIRED_VISITS_SQL),
     (J.approx_active_people, R.PEOPLE_PER_YEAR_SQL),
     (J.approx_distinct_publications, R.PUBLICATION_IDS_PER_YEAR_SQL),
