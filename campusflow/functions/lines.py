@@ -30,9 +30,14 @@ def normalize_line(line: Column) -> Column:
     and case are kept.  The result holds no newline and no bracket, so the
     function is idempotent.
     """
-    stripped = F.rtrim(line, F.lit("\n"))
-    joined = F.replace(stripped, F.lit("\n"), F.lit(", "))
-    return F.regexp_extract(joined, r"^[^\[\]]*", 0)
+    # Most lines hold neither a newline nor a bracket; skip the string
+    # rewriting for them.
+    joined = F.when(
+        line.contains("\n"), F.replace(F.rtrim(line, F.lit("\n")), F.lit("\n"), F.lit(", "))
+    ).otherwise(line)
+    return F.when(
+        joined.contains("[") | joined.contains("]"), F.regexp_extract(joined, r"^[^\[\]]*", 0)
+    ).otherwise(joined)
 
 
 def split_fields(normalized: Column) -> Column:
@@ -41,7 +46,9 @@ def split_fields(normalized: Column) -> Column:
     A text without any pipe is a one-element array, even when empty; a text
     of pipes only is an empty array.
     """
-    without_trailing = F.rtrim(normalized, F.lit("|"))
+    without_trailing = F.when(
+        normalized.endswith("|"), F.rtrim(normalized, F.lit("|"))
+    ).otherwise(normalized)
     return (
         F.when(~normalized.contains("|"), F.array(normalized))
         .when(without_trailing == "", F.array().cast("array<string>"))
@@ -79,12 +86,16 @@ def parse_local_time(text: Column) -> Column:
             | ((hour == 24) & (minute == 0) & (second == 0))
         )
     )
+    # Common case: a real calendar day before 24:00, which Spark's own
+    # string-to-timestamp cast reads exactly.  Only a day past the month's
+    # end or 24:00:00 takes the lenient arithmetic below.
+    exact = F.when(hour <= 23, text.try_cast("timestamp_ntz"))
     month_start = F.try_make_timestamp_ntz(
         year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
     last_day = F.dayofmonth(F.last_day(month_start))
     offset = F.make_dt_interval(F.least(day, last_day) - 1, hour, minute, second)
-    return F.when(shaped & in_range, month_start + offset)
+    return F.when(shaped & in_range, F.coalesce(exact, month_start + offset))
 
 
 def strict_int(text: Column) -> Column:
