@@ -2,17 +2,18 @@
 
 Instead of recomputing the report from every line ever landed, each new
 slice of lines (a landed day, a micro-batch of a stream) is applied to a
-store of four Parquet tables under one folder:
-
-``attendance_facts/slice=<id>/year=<y>``, ``publication_facts/slice=<id>/year=<y>``
-    the distinct facts of each applied slice.  Facts are small (four ints,
-    or three short texts) and only ever de-duplicated on read, so writing a
-    slice's facts is an overwrite of that slice's own folder.  The year
-    partitions let a rebuild read only the years a slice touches: the
-    touched keys are a small, filtered join side, so Spark prunes the fact
-    history's year partitions dynamically.
-``quarantine/slice=<id>``
-    the unreadable lines of each slice with their reason.
+store of Parquet tables under one folder:
+
+``classified/<log>/slice=<id>/outcome=<fact|quarantine>/year=<y>``
+    every line of each applied slice, validated once: unreadable lines keep
+    (log, line_id, line, reason), readable ones only their compact fact
+    columns.  Applying a slice overwrites that slice's own folder, so
+    re-applying it never duplicates a line.  The ``outcome=quarantine``
+    partitions are the quarantine; the ``outcome=fact`` partitions are the
+    fact history, de-duplicated on read.  The year partitions let a rebuild
+    read only the years a slice touches: the touched keys are a small,
+    filtered join side, so Spark prunes the history's year partitions
+    dynamically.
 ``report/version=<n>`` and ``commits``
     every applied slice writes a new report version and then appends one
     row (version, slice) to ``commits``; readers take the highest committed
@@ -46,49 +47,41 @@ from pyspark.sql.types import (
 )
 
 from campusflow.functions.lines import strict_int
-from campusflow.operators.facts import (
-    attendance_facts,
-    distinct_attendance,
-    distinct_publications,
-    publication_facts,
-)
-from campusflow.operators.parsing import (
-    ATTENDANCE,
-    PUBLICATION,
-    classify_lines,
-    is_readable,
-    keep_rows,
-    tag_log,
-)
+from campusflow.operators.facts import distinct_attendance, distinct_publications
+from campusflow.operators.parsing import ATTENDANCE, PUBLICATION
 from campusflow.operators.yearly import combine_yearly, yearly_hours, yearly_publications
-from campusflow.plans.report import ATTENDANCE_EVENT_COLUMNS, PUBLICATION_EVENT_COLUMNS
-
-ATTENDANCE_FACTS_SCHEMA = StructType(
-    [
-        StructField("year", IntegerType()),
-        StructField("person_id", IntegerType()),
-        StructField("signed_hour", IntegerType()),
-        StructField("direction", IntegerType()),
-        StructField("slice", StringType()),
-    ]
-)
-PUBLICATION_FACTS_SCHEMA = StructType(
-    [
-        StructField("year", IntegerType()),
-        StructField("person_id", StringType()),
-        StructField("publication_id", StringType()),
-        StructField("slice", StringType()),
-    ]
-)
-QUARANTINE_SCHEMA = StructType(
-    [
-        StructField("log", StringType()),
-        StructField("line_id", LongType()),
-        StructField("line", StringType()),
-        StructField("reason", StringType()),
-        StructField("slice", StringType()),
-    ]
-)
+from campusflow.plans.report import QUARANTINE_COLUMNS, classified_rows
+
+_LINE_FIELDS = [
+    StructField("log", StringType()),
+    StructField("line_id", LongType()),
+    StructField("line", StringType()),
+    StructField("reason", StringType()),
+]
+_PARTITION_FIELDS = [
+    StructField("slice", StringType()),
+    StructField("outcome", StringType()),
+    StructField("year", IntegerType()),
+]
+CLASSIFIED_SCHEMAS = {
+    ATTENDANCE: StructType(
+        _LINE_FIELDS
+        + [
+            StructField("person_id", IntegerType()),
+            StructField("signed_hour", IntegerType()),
+            StructField("direction", IntegerType()),
+        ]
+        + _PARTITION_FIELDS
+    ),
+    PUBLICATION: StructType(
+        _LINE_FIELDS
+        + [
+            StructField("person_id", StringType()),
+            StructField("publication_id", StringType()),
+        ]
+        + _PARTITION_FIELDS
+    ),
+}
 REPORT_SCHEMA = StructType(
     [
         StructField("year", IntegerType()),
@@ -122,29 +115,40 @@ class ReportStore:
         empty = self.spark.createDataFrame
         empty([], REPORT_SCHEMA).write.mode("errorifexists").parquet(self.path("report/version=0"))
         empty([], COMMITS_SCHEMA).write.mode("errorifexists").parquet(self.path("commits"))
-        for table, schema in (
-            ("attendance_facts", ATTENDANCE_FACTS_SCHEMA),
-            ("publication_facts", PUBLICATION_FACTS_SCHEMA),
-            ("quarantine", QUARANTINE_SCHEMA),
-        ):
-            partitions = ["slice", "year"] if "year" in schema.fieldNames() else ["slice"]
-            empty([], schema).write.mode("errorifexists").partitionBy(*partitions).parquet(
-                self.path(table)
-            )
+        for kind, schema in CLASSIFIED_SCHEMAS.items():
+            empty([], schema).write.mode("errorifexists").partitionBy(
+                "slice", "outcome", "year"
+            ).parquet(self.path(f"classified/{kind}"))
         return self
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def classified(self, kind: str) -> DataFrame:
+        """Every stored line of one log, as written by :func:`apply_slice`."""
+        return self.spark.read.schema(CLASSIFIED_SCHEMAS[kind]).parquet(
+            self.path(f"classified/{kind}")
+        )
 
     def attendance_facts(self) -> DataFrame:
-        return self._read("attendance_facts", ATTENDANCE_FACTS_SCHEMA)
+        """(year, person_id, signed_hour, direction, slice) of every readable attendance line."""
+        return self.classified(ATTENDANCE).where(F.col("outcome") == "fact").select(
+            "year", "person_id", "signed_hour", "direction", "slice"
+        )
 
     def publication_facts(self) -> DataFrame:
-        return self._read("publication_facts", PUBLICATION_FACTS_SCHEMA)
+        """(year, person_id, publication_id, slice) of every readable publication line."""
+        return self.classified(PUBLICATION).where(F.col("outcome") == "fact").select(
+            "year", "person_id", "publication_id", "slice"
+        )
 
     def quarantine(self) -> DataFrame:
         """(log, line_id, line, reason) of every unreadable line applied so far."""
-        return self._read("quarantine", QUARANTINE_SCHEMA).drop("slice")
+        parts = [
+            self.classified(kind).where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
+            for kind in CLASSIFIED_SCHEMAS
+        ]
+        return parts[0].unionByName(parts[1])
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def current_version(self) -> int:
         """The highest committed report version (read once, then tracked by this writer)."""
@@ -167,15 +171,6 @@ class ReportStore:
         )
 
 
-def _write_slice(
-    df: DataFrame, store: ReportStore, table: str, slice_id: str, by_year: bool = False
-) -> None:
-    writer = df.write.mode("overwrite")
-    if by_year:
-        writer = writer.partitionBy("year")
-    writer.parquet(store.path(f"{table}/slice={slice_id}"))
-
-
 def _with_match_key(df: DataFrame) -> DataFrame:
     """Add (badge, text): the badge for person texts reading as integers, else the text."""
     badge = strict_int(F.col("person_id"))
@@ -190,34 +185,16 @@ def apply_slice(
 ) -> int:
     """Merge one slice of raw log rows into the store; return the new report version.
 
-    Both inputs hold ``line_id`` and ``line``.  Unreadable lines go to the
-    slice's quarantine; readable ones become facts; the report rows whose
-    keys the slice touches are rebuilt and a new report version committed.
+    Both inputs hold ``line_id`` and ``line``.  Each log's slice is scanned
+    and parsed once into the store's classified table: unreadable lines
+    form the slice's quarantine, readable ones its facts.  The report rows
+    whose keys the slice touches are then rebuilt and a new report version
+    committed.
     """
-    classified_att = classify_lines(attendance_rows, ATTENDANCE).persist()
-    classified_pub = classify_lines(publication_rows, PUBLICATION).persist()
-    try:
-        bad = keep_rows(
-            tag_log(classified_att, ATTENDANCE), ~is_readable(), ["log", "line_id", "line", "reason"]
-        ).unionByName(
-            keep_rows(
-                tag_log(classified_pub, PUBLICATION),
-                ~is_readable(),
-                ["log", "line_id", "line", "reason"],
-            )
-        )
-        _write_slice(bad, store, "quarantine", slice_id)
-        new_att = distinct_attendance(
-            attendance_facts(keep_rows(classified_att, is_readable(), ATTENDANCE_EVENT_COLUMNS))
-        )
-        new_pub = distinct_publications(
-            publication_facts(keep_rows(classified_pub, is_readable(), PUBLICATION_EVENT_COLUMNS))
+    for kind, rows in ((ATTENDANCE, attendance_rows), (PUBLICATION, publication_rows)):
+        classified_rows(rows, kind).write.mode("overwrite").partitionBy("outcome", "year").parquet(
+            store.path(f"classified/{kind}/slice={slice_id}")
         )
-        _write_slice(new_att, store, "attendance_facts", slice_id, by_year=True)
-        _write_slice(new_pub, store, "publication_facts", slice_id, by_year=True)
-    finally:
-        classified_att.unpersist()
-        classified_pub.unpersist()
 
     slice_att = store.attendance_facts().where(F.col("slice") == slice_id)
     slice_pub = store.publication_facts().where(F.col("slice") == slice_id)
@@ -238,7 +215,7 @@ def apply_slice(
     )
     rebuilt = combine_yearly(
         yearly_hours(distinct_attendance(att_history)),
-        yearly_publications(distinct_publications(pub_history.drop("badge", "text"))),
+        yearly_publications(distinct_publications(pub_history)),
     )
 
     previous = store.report()
