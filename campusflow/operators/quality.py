@@ -17,9 +17,8 @@ from campusflow.operators.parsing import (
     ATTENDANCE,
     PUBLICATION,
     classify_lines,
+    is_readable,
     keep_rows,
-    parse_attendance,
-    parse_publications,
     tag_log,
 )
 
@@ -74,12 +73,11 @@ def unrostered_people(
     The roster side of the anti-join is a plain join input: adaptive
     execution broadcasts it only when its measured size is small.
     """
-    attendance = parse_attendance(attendance_log).groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("attendance_lines")
-    )
-    authors = parse_publications(publication_log).select(
-        strict_int(F.col("person_id")).alias("person_id")
-    )
+    badges = keep_rows(classify_lines(attendance_log, ATTENDANCE), is_readable(), ["person_id"])
+    attendance = badges.groupBy("person_id").agg(F.count(F.lit(1)).alias("attendance_lines"))
+    authors = keep_rows(
+        classify_lines(publication_log, PUBLICATION), is_readable(), ["person_id"]
+    ).select(strict_int(F.col("person_id")).alias("person_id"))
     publications = (
         authors.where(F.col("person_id").isNotNull())
         .groupBy("person_id")
@@ -102,22 +100,16 @@ def roster_duplicates(roster: DataFrame) -> DataFrame:
     name is not a conflict; ``kinds`` counts distinct badge kinds.  Nulls are
     not counted as values.  A badge with more than one organisation or kind
     is listed inconsistently; one with a single value of each is a plain
-    repeated listing.
+    repeated listing.  Spark de-duplicates (badge, organisation) and
+    (badge, kind) map-side before the shuffle, so a badge listed very many
+    times costs a few rows per task.
     """
-    normalized = roster.select(
-        "person_id",
-        F.lower(F.trim(F.col("organization"))).alias("organization"),
-        "badge_kind",
-    )
-    # One row per distinct listing first, so each count below is a plain sum.
-    listings = normalized.groupBy("person_id", "organization", "badge_kind").agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    per_org = listings.groupBy("person_id", "organization").agg(F.sum("_rows").alias("_rows"))
-    per_kind = listings.groupBy("person_id", "badge_kind").agg(F.lit(1).alias("_one"))
-    orgs = per_org.groupBy("person_id").agg(
-        F.sum("_rows").cast("long").alias("listings"),
-        F.count("organization").alias("organizations"),
+    return (
+        roster.groupBy("person_id")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count_distinct(F.lower(F.trim(F.col("organization")))).alias("organizations"),
+            F.count_distinct("badge_kind").alias("kinds"),
+        )
+        .where(F.col("listings") > 1)
     )
-    kinds = per_kind.groupBy("person_id").agg(F.count("badge_kind").alias("kinds"))
-    return orgs.where(F.col("listings") > 1).join(kinds, "person_id")

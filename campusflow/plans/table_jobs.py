@@ -34,15 +34,27 @@ def _publication_events(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.parse_publications(read_table(spark, folder, PUBLICATION_TABLE))
 
 
+def _attendance_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """(ts, person_id, direction) of readable attendance lines, for jobs that drop line_id."""
+    return report_plan.readable_events(read_table(spark, folder, ATTENDANCE_TABLE), parsing.ATTENDANCE)
+
+
+def _authorships(spark: SparkSession, folder: str) -> DataFrame:
+    """(ts, person_id, publication_id) of readable publication lines, without line_id."""
+    return report_plan.readable_events(
+        read_table(spark, folder, PUBLICATION_TABLE), parsing.PUBLICATION
+    )
+
+
 def _yearly_hours(spark: SparkSession, folder: str) -> DataFrame:
     return yearly.yearly_hours(
-        facts.distinct_attendance(facts.attendance_facts(_attendance_events(spark, folder)))
+        facts.distinct_attendance(facts.attendance_facts(_attendance_moves(spark, folder)))
     )
 
 
 def _yearly_publications(spark: SparkSession, folder: str) -> DataFrame:
     return yearly.yearly_publications(
-        facts.distinct_publications(facts.publication_facts(_publication_events(spark, folder)))
+        facts.distinct_publications(facts.publication_facts(_authorships(spark, folder)))
     )
 
 
@@ -83,11 +95,11 @@ def publication_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_attendance(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.distinct_attendance(facts.attendance_facts(_attendance_events(spark, folder)))
+    return facts.distinct_attendance(facts.attendance_facts(_attendance_moves(spark, folder)))
 
 
 def distinct_publications(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.distinct_publications(facts.publication_facts(_publication_events(spark, folder)))
+    return facts.distinct_publications(facts.publication_facts(_authorships(spark, folder)))
 
 
 def yearly_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,17 +166,15 @@ def unrostered_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paired_visit_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return visits.paired_visit_hours(_attendance_events(spark, folder))
+    return visits.paired_visit_hours(_attendance_moves(spark, folder))
 
 
 def approx_active_people(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_active_people(facts.attendance_facts(_attendance_events(spark, folder)))
+    return sketches.approx_active_people(facts.attendance_facts(_attendance_moves(spark, folder)))
 
 
 def approx_distinct_publications(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_publications(
-        facts.publication_facts(_publication_events(spark, folder))
-    )
+    return sketches.approx_distinct_publications(facts.publication_facts(_authorships(spark, folder)))
 
 
 def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
