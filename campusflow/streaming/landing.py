@@ -87,11 +87,14 @@ def land_feeds(
         )
         for name, stream in feeds.items()
     ]
+    failures = []
     for query in queries:
-        query.awaitTermination()
-        error = query.exception()
-        if error is not None:
-            raise error
+        try:
+            query.awaitTermination()
+        except Exception as failure:  # a failed feed must not stop waiting for the others
+            failures.append(failure)
+    if failures:
+        raise failures[0]
     return paths
 
 
