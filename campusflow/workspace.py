@@ -21,13 +21,19 @@ def shared_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` setting names one: a machine-local fallback
     would break as soon as tasks run on more than one host.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext handle
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        if context is None:
+            return configured.rstrip("/")
+        context.setCheckpointDir(configured)
+        return context.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared checkpoint folder: set spark.checkpoint.dir or call "
         "SparkContext.setCheckpointDir before running jobs that write files"
