@@ -5,9 +5,8 @@ slice of lines (a landed day, a micro-batch of a stream) is applied to a
 store of Parquet tables under one folder:
 
 ``classified/<log>/slice=<id>/outcome=<fact|quarantine>/year=<y>``
-    every line of each applied slice, validated once: unreadable lines keep
-    (log, line_id, line, reason), readable ones only their compact fact
-    columns.  Applying a slice overwrites that slice's own folder, so
+    each applied slice, validated once: every unreadable line with
+    (log, line_id, line, reason), and the slice's distinct facts.  Applying a slice overwrites that slice's own folder, so
     re-applying it never duplicates a line.  The ``outcome=quarantine``
     partitions are the quarantine; the ``outcome=fact`` partitions are the
     fact history, de-duplicated on read.  The year partitions let a rebuild

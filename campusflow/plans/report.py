@@ -67,11 +67,18 @@ def readable_events(lines: DataFrame, kind: str, line_col: str = "line") -> Data
     return keep_rows(classify_lines(lines, kind, line_col), is_readable(), columns)
 
 
+def report_from_distinct_facts(
+    attendance_distinct: DataFrame, publication_distinct: DataFrame
+) -> DataFrame:
+    """The report from already de-duplicated facts: aggregate per year, match."""
+    return combine_yearly(yearly_hours(attendance_distinct), yearly_publications(publication_distinct))
+
+
 def report_from_facts(attendance_fact_rows: DataFrame, publication_fact_rows: DataFrame) -> DataFrame:
     """The report from fact rows: de-duplicate, aggregate per year, match."""
-    hours = yearly_hours(distinct_attendance(attendance_fact_rows))
-    publications = yearly_publications(distinct_publications(publication_fact_rows))
-    return combine_yearly(hours, publications)
+    return report_from_distinct_facts(
+        distinct_attendance(attendance_fact_rows), distinct_publications(publication_fact_rows)
+    )
 
 
 def report_from_events(attendance_events: DataFrame, publication_events: DataFrame) -> DataFrame:
@@ -127,11 +134,14 @@ def _fact_columns(kind: str) -> dict[str, Column]:
 
 
 def classified_rows(lines: DataFrame, kind: str) -> DataFrame:
-    """One compact row per input line: its outcome plus quarantine or fact columns.
+    """Every unreadable line and every distinct fact of one log, in one table.
 
     ``outcome`` is ``fact`` or ``quarantine``.  Quarantine rows carry
-    (log, line_id, line, reason); fact rows carry the fact columns of the log
-    and nulls elsewhere, so a readable line costs a few small values.
+    (log, line_id, line, reason), one per unreadable line (line ids are
+    unique).  Fact rows carry only the fact columns of the log, one per
+    distinct fact: the de-duplication is a single aggregation over both
+    kinds of rows, combined map-side, so repeated facts (a busy badge, a
+    re-sent publication) collapse before they are shuffled or written.
     """
     readable = is_readable()
     return classify_lines(lines, kind).select(
@@ -141,7 +151,7 @@ def classified_rows(lines: DataFrame, kind: str) -> DataFrame:
         F.when(~readable, F.col("line")).alias("line"),
         F.col("reason"),
         *[F.when(readable, column).alias(name) for name, column in _fact_columns(kind).items()],
-    )
+    ).distinct()
 
 
 def write_quarantined_report(
@@ -150,10 +160,11 @@ def write_quarantined_report(
     """Validate every line once; write quarantine and report tables; return the stored report.
 
     Each log is scanned and parsed exactly once, into a staged table under
-    ``target``/classified partitioned by outcome.  The quarantine
-    (``target``/quarantine) and the report (``target``/report) are then
-    derived from the staged rows: the report reads only the compact fact
-    partition, and the staged table cuts the lineage back to the raw logs.
+    ``target``/classified partitioned by outcome (see :func:`classified_rows`).
+    The quarantine (``target``/quarantine) and the report
+    (``target``/report) are then derived from the staged rows: the report
+    reads only the distinct facts, and the staged table cuts the lineage
+    back to the raw logs.
     """
     spark = attendance_log.sparkSession
     staged = {}
@@ -174,6 +185,6 @@ def write_quarantined_report(
         kind: staged[kind].where(F.col("outcome") == "fact").select(*_fact_columns(kind).keys())
         for kind in staged
     }
-    report = report_from_facts(facts[ATTENDANCE], facts[PUBLICATION])
+    report = report_from_distinct_facts(facts[ATTENDANCE], facts[PUBLICATION])
     report.write.mode("errorifexists").parquet(f"{target}/report")
     return spark.read.parquet(f"{target}/report")
