@@ -9,9 +9,9 @@ typed columns from it:
   check it fails (``field_count``, ``timestamp``, ``person_id``,
   ``direction``).
 * The public operators (:func:`line_fields`, :func:`parse_attendance`,
-  :func:`invalid_lines`, ...) are projections and filters over that one
-  classification, so Catalyst plans them as a single narrow stage after the
-  Parquet scan: no shuffle, no Python.
+  :func:`invalid_lines`, ...) are projections over that one classification
+  that keep or drop rows with :func:`keep_rows`, so Catalyst plans each as a
+  single narrow stage after the Parquet scan: no shuffle, no Python.
 
 The parse is staged as separate projections on purpose.  Each stage names
 its result (``normalized``, ``fields``, ...) and later stages refer to the
