@@ -36,3 +36,30 @@ def run_pipeline(
     report = read_report(spark, output)
     report_preview(report, preview_rows).show(preview_rows, truncate=False)
     return report
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m campusflow.plans.pipeline ATTENDANCE_DIR PUBLICATION_DIR WORK_DIR``.
+
+    Both input folders receive raw text log files; ``WORK_DIR`` must not
+    exist yet.  Lands everything currently in the folders, then reports.
+    """
+    import sys
+
+    from campusflow.streaming.landing import stream_text
+
+    args = list(sys.argv[1:] if argv is None else argv)
+    if len(args) < 3:
+        print("usage: pipeline ATTENDANCE_DIR PUBLICATION_DIR WORK_DIR", file=sys.stderr)
+        return 2
+    spark = SparkSession.builder.appName("campusflow-ingest-report").getOrCreate()
+    feeds = {
+        ATTENDANCE_FEED: stream_text(spark, args[0], max_files_per_trigger=100),
+        PUBLICATION_FEED: stream_text(spark, args[1], max_files_per_trigger=100),
+    }
+    run_pipeline(spark, feeds, args[2])
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

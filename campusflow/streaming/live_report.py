@@ -51,3 +51,45 @@ def start_live_report(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m campusflow.streaming.live_report ATT_DIR PUB_DIR STORE_DIR CHECKPOINT_DIR [--continuous]``.
+
+    ``ATT_DIR`` and ``PUB_DIR`` receive Parquet files of landed rows (at
+    least ``line_id`` and ``line``).  A new ``STORE_DIR`` is created on the
+    first run and reused afterwards.  Without ``--continuous`` the query
+    takes all input present now and stops.
+    """
+    import sys
+
+    from pyspark.sql import SparkSession
+
+    from campusflow.streaming.landing import stream_table
+
+    args = list(sys.argv[1:] if argv is None else argv)
+    continuous = "--continuous" in args
+    paths = [a for a in args if a != "--continuous"]
+    if len(paths) < 4:
+        print(main.__doc__, file=sys.stderr)
+        return 2
+    attendance_dir, publication_dir, store_dir, checkpoint_dir = paths[:4]
+    spark = SparkSession.builder.appName("campusflow-live-report").getOrCreate()
+    store = ReportStore(spark, store_dir)
+    try:
+        store.current_version()
+    except Exception:  # no store there yet: this is the first run
+        store = ReportStore(spark, store_dir).create()
+    streams = [
+        stream_table(spark, path, spark.read.parquet(path).schema, max_files_per_trigger=50)
+        for path in (attendance_dir, publication_dir)
+    ]
+    query = start_live_report(
+        streams[0], streams[1], store, checkpoint_dir, available_now=not continuous
+    )
+    query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

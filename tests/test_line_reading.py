@@ -1,4 +1,7 @@
-"""Reading single raw lines: normalisation, fields, times, strict integers, reasons."""
+"""Reading single raw lines: normalisation, fields, times, strict integers, reasons.
+
+The lines are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -102,3 +102,29 @@ def test_live_report_equals_batch_after_restart(spark):
     quarantined = sorted(r["line"] for r in store.quarantine().collect())
     assert quarantined == sorted(r["line"] for r in expected.quarantine.collect())
     assert "never|U|8|1" in quarantined
+
+
+def test_command_line_entry_points(spark):
+    from campusflow.plans import pipeline
+    from campusflow.sources.report_files import read_report
+    from campusflow.streaming import live_report
+
+    root = scratch()
+    a_dir, p_dir = os.path.join(root, "a"), os.path.join(root, "p")
+    clean_attendance = [line for line in ATTENDANCE if "\n" not in line and "never" not in line]
+    log_table(spark, clean_attendance).select("line").write.text(a_dir)
+    log_table(spark, PUBLICATIONS[:2]).select("line").write.text(p_dir)
+    assert pipeline.main([a_dir, p_dir]) == 2
+    work = os.path.join(root, "work")
+    assert pipeline.main([a_dir, p_dir, work]) == 0
+    expected = quarantined_report(log_table(spark, clean_attendance), log_table(spark, PUBLICATIONS[:2]))
+    assert report_rows(read_report(spark, os.path.join(work, "report"))) == report_rows(expected.report)
+
+    a_src, p_src = os.path.join(root, "as"), os.path.join(root, "ps")
+    stage(spark, ATTENDANCE, a_src, 2)
+    stage(spark, PUBLICATIONS, p_src, 1)
+    store_dir, checkpoint = os.path.join(root, "store"), os.path.join(root, "ckpt")
+    assert live_report.main([a_src, p_src, store_dir, checkpoint]) == 0
+    assert live_report.main([a_src, p_src, store_dir, checkpoint]) == 0
+    batch = quarantined_report(log_table(spark, ATTENDANCE), log_table(spark, PUBLICATIONS))
+    assert report_rows(ReportStore(spark, store_dir).report()) == report_rows(batch.report)
