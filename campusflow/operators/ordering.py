@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.lines import strict_int
+from campusflow.workspace import shared_root
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -41,6 +42,7 @@ def _with_sort_key(report: DataFrame) -> DataFrame:
 
 def report_order(report: DataFrame) -> DataFrame:
     """(position, year, person_id, count_pub, hours): the report numbered 1..n in order."""
+    shared_root(report.sparkSession)  # the sorted copy is checkpointed to the shared folder
     ordered = _with_sort_key(report).orderBy(*_sort_columns()).checkpoint(eager=True)
     indexed = ordered.withColumn("_id", F.monotonically_increasing_id()).select(
         "*",

@@ -2,9 +2,12 @@
 
 Jobs that land streams, save reports or cut lineage write under the folder
 the cluster names in ``spark.checkpoint.dir`` (or the session's checkpoint
-directory), which every executor can reach.  Each run takes a fresh,
-uniquely named sub-folder, so no run reads or overwrites another's files,
-and nothing here ever deletes a folder.
+directory), which every executor can reach.  When neither is set, they use
+a sub-folder of the SQL warehouse (``spark.sql.warehouse.dir``), the place
+the session already keeps its managed tables, and make it the session's
+checkpoint directory too.  Each run takes a fresh, uniquely named
+sub-folder, so no run reads or overwrites another's files, and nothing here
+ever deletes a folder.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder of this session.
+    """The cluster-wide working folder of this session.
 
-    Raises when neither ``SparkContext.setCheckpointDir`` nor the
-    ``spark.checkpoint.dir`` setting names one: a machine-local fallback
-    would break as soon as tasks run on more than one host.
+    The checkpoint directory if the session has one, else the
+    ``spark.checkpoint.dir`` setting, else a folder in the SQL warehouse.
+    Never a machine-local temporary folder: that would break as soon as
+    tasks run on more than one host.
     """
     try:
         context = spark.sparkContext
@@ -34,10 +38,17 @@ def shared_root(spark: SparkSession) -> str:
             return configured.rstrip("/")
         context.setCheckpointDir(configured)
         return context.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "no shared checkpoint folder: set spark.checkpoint.dir or call "
-        "SparkContext.setCheckpointDir before running jobs that write files"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise RuntimeError(
+            "no shared folder: set spark.checkpoint.dir or call "
+            "SparkContext.setCheckpointDir before running jobs that write files"
+        )
+    fallback = f"{warehouse.rstrip('/')}/campusflow-work"
+    if context is None:
+        return fallback
+    context.setCheckpointDir(fallback)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
