@@ -6,8 +6,9 @@ store of Parquet tables under one folder:
 
 ``classified/<log>/slice=<id>/outcome=<fact|quarantine>/year=<y>``
     each applied slice, validated once: every unreadable line with
-    (log, line_id, line, reason), and the slice's distinct facts.  Applying a slice overwrites that slice's own folder, so
-    re-applying it never duplicates a line.  The ``outcome=quarantine``
+    (log, line_id, line, reason), and the slice's distinct facts.  Applying
+    a slice overwrites that slice's own folder, so re-applying it never
+    duplicates a line.  The ``outcome=quarantine``
     partitions are the quarantine; the ``outcome=fact`` partitions are the
     fact history, de-duplicated on read.  The year partitions let a rebuild
     read only the years a slice touches: the touched keys are a small,
