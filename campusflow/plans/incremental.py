@@ -14,11 +14,13 @@ store of Parquet tables under one folder:
     read only the years a slice touches: the touched keys are a small,
     filtered join side, so Spark prunes the history's year partitions
     dynamically.
-``report/version=<n>`` and ``commits``
-    every applied slice writes a new report version and then appends one
-    row (version, slice) to ``commits``; readers take the highest committed
-    version.  A failure between the two writes leaves an orphan version that
-    nobody reads and the next run replaces.
+``report/version=<n>/year=<y>`` and ``commits``
+    every applied slice writes a new version of the report rows of the years
+    it touches, and then appends one row (version, slice, years) to
+    ``commits``.  The current report is, for each year, that year's rows in
+    the highest committed version that wrote the year; untouched years are
+    never rewritten.  A failure between the two writes leaves an orphan
+    version that nobody reads and the next run replaces.
 
 Applying a slice recomputes only the report rows its lines can change: for
 each (year, badge) it touches, the badge's hours and every author text
@@ -38,6 +40,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     IntegerType,
     LongType,
     StringType,
@@ -90,10 +93,21 @@ REPORT_SCHEMA = StructType(
         StructField("hours", LongType()),
     ]
 )
+# As laid out under report/: data columns, then the version and year folders.
+STORED_REPORT_SCHEMA = StructType(
+    [
+        StructField("person_id", StringType()),
+        StructField("count_pub", LongType()),
+        StructField("hours", LongType()),
+        StructField("version", LongType()),
+        StructField("year", IntegerType()),
+    ]
+)
 COMMITS_SCHEMA = StructType(
     [
         StructField("version", LongType()),
         StructField("slice", StringType()),
+        StructField("years", ArrayType(IntegerType())),
         StructField("committed_at", TimestampType()),
     ]
 )
@@ -106,6 +120,7 @@ class ReportStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._version: int | None = None
+        self._year_versions: dict[int, int] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -113,7 +128,6 @@ class ReportStore:
     def create(self) -> ReportStore:
         """Create an empty store: empty tables and report version 0."""
         empty = self.spark.createDataFrame
-        empty([], REPORT_SCHEMA).write.mode("errorifexists").parquet(self.path("report/version=0"))
         empty([], COMMITS_SCHEMA).write.mode("errorifexists").parquet(self.path("commits"))
         for kind, schema in CLASSIFIED_SCHEMAS.items():
             empty([], schema).write.mode("errorifexists").partitionBy(
@@ -157,17 +171,48 @@ class ReportStore:
             self._version = 0 if latest is None else int(latest)
         return self._version
 
-    def commit(self, version: int, slice_id: str) -> None:
-        """Record ``version`` as the current report, written for ``slice_id``."""
-        self.spark.createDataFrame([(version, slice_id)], "version long, slice string").select(
-            "version", "slice", F.current_timestamp().alias("committed_at")
-        ).write.mode("append").parquet(self.path("commits"))
+    def commit(self, version: int, slice_id: str, years: list[int]) -> None:
+        """Record ``version`` as the current rows of ``years``, written for ``slice_id``."""
+        self.spark.createDataFrame(
+            [(version, slice_id, sorted(years))], "version long, slice string, years array<int>"
+        ).select("version", "slice", "years", F.current_timestamp().alias("committed_at")).write.mode(
+            "append"
+        ).parquet(self.path("commits"))
         self._version = version
-
-    def report(self) -> DataFrame:
-        """(year, person_id, count_pub, hours): the latest committed report."""
-        return self.spark.read.schema(REPORT_SCHEMA).parquet(
-            self.path(f"report/version={self.current_version()}")
+        current = self.year_versions()
+        current.update({year: version for year in years})
+        self._year_versions = current
+
+    def year_versions(self) -> dict[int, int]:
+        """For each year in the report, the version holding its current rows.
+
+        One entry per calendar year: a bound that does not grow with the
+        data, so the map is read into the driver (once, then tracked by this
+        writer).
+        """
+        if self._year_versions is None:
+            rows = (
+                self._read("commits", COMMITS_SCHEMA)
+                .select("version", F.explode("years").alias("year"))
+                .groupBy("year")
+                .agg(F.max("version").alias("version"))
+                .collect()
+            )
+            self._year_versions = {row["year"]: row["version"] for row in rows}
+        return dict(self._year_versions)
+
+    def report(self, years: list[int] | None = None) -> DataFrame:
+        """(year, person_id, count_pub, hours): the current report, or only ``years``."""
+        current = self.year_versions()
+        wanted = sorted(current if years is None else set(years) & set(current))
+        if not wanted:
+            return self.spark.createDataFrame([], REPORT_SCHEMA)
+        paths = [self.path(f"report/version={current[y]}/year={y}") for y in wanted]
+        return (
+            self.spark.read.schema(STORED_REPORT_SCHEMA)
+            .option("basePath", self.path("report"))
+            .parquet(*paths)
+            .select(*REPORT_SCHEMA.fieldNames())
         )
 
 
@@ -218,7 +263,9 @@ def apply_slice(
         yearly_publications(distinct_publications(pub_history)),
     )
 
-    previous = store.report()
+    # Only the touched years are rewritten; one value per calendar year.
+    years = [row["year"] for row in touched.select("year").distinct().collect()]
+    previous = store.report(years)
     prev_keyed = _with_match_key(previous)
     carried = (
         prev_keyed.join(touched_badges, ["year", "badge"], "left_anti")
@@ -226,10 +273,11 @@ def apply_slice(
         .select(*REPORT_SCHEMA.fieldNames())
     )
     version = store.current_version() + 1
-    carried.unionByName(rebuilt).write.mode("overwrite").parquet(
-        store.path(f"report/version={version}")
-    )
-    store.commit(version, slice_id)
+    if years:
+        carried.unionByName(rebuilt).write.mode("overwrite").partitionBy("year").parquet(
+            store.path(f"report/version={version}")
+        )
+    store.commit(version, slice_id, years)
     return version
 
 
