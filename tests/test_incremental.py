@@ -43,3 +43,15 @@ def test_landing_periods_on_odd_tables(spark):
         attendance, publications, os.path.join(tempfile.mkdtemp(), "store"), period="year"
     )
     assert report_rows(stored) == report_rows(quarantined_report(attendance, publications).report)
+
+
+def test_untouched_years_are_not_rewritten(spark):
+    store = ReportStore(spark, os.path.join(tempfile.mkdtemp(), "store")).create()
+    first_a = log_table(spark, ["2021-03-01 09:00:00|U|7|-1", "2022-03-01 09:00:00|U|7|-1"])
+    later_a = log_table(spark, ["2022-04-01 17:00:00|U|7|1"], 10)
+    empty = log_table(spark, [], 100)
+    apply_slice(store, first_a, empty, "first")
+    apply_slice(store, later_a, empty, "later")
+    assert store.year_versions() == {2021: 1, 2022: 2}
+    assert report_rows(store.report()) == [(2021, "7", 0, -9), (2022, "7", 0, 8)]
+    assert report_rows(store.report([2021])) == [(2021, "7", 0, -9)]
