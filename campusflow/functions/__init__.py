@@ -1,0 +1 @@
+"""Column expressions for reading raw log lines."""

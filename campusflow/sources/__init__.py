@@ -1,0 +1 @@
+"""Readers and writers: stored tables, raw text logs, the text report."""

@@ -1,0 +1 @@
+"""Structured Streaming: landing feeds and keeping the report current."""
