@@ -272,3 +272,12 @@ SELECT person_id, count(*) AS listings,
        count(DISTINCT badge_kind) AS kinds
 FROM campus_roster GROUP BY person_id HAVING count(*) > 1
 """
+
+LANDING_DELAY_HISTOGRAM_SQL = CLASSIFIED_LINES + """
+SELECT log,
+       CAST(floor(epoch(landed_at) / 86400) AS INTEGER)
+         - CAST(date_diff('day', DATE '1970-01-01', CAST(ts AS DATE)) AS INTEGER) AS delay_days,
+       count(*) AS lines
+FROM classified_lines WHERE reason IS NULL
+GROUP BY 1, 2
+"""

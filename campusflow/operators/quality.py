@@ -113,3 +113,32 @@ def roster_duplicates(roster: DataFrame) -> DataFrame:
         )
         .where(F.col("listings") > 1)
     )
+
+
+SECONDS_PER_DAY = 86400
+
+
+def landing_delays(attendance_log: DataFrame, publication_log: DataFrame) -> DataFrame:
+    """(log, delay_days, lines): how many whole days readable lines land after their event.
+
+    ``delay_days`` is the UTC calendar day of ``landed_at`` minus the
+    calendar day of the line's own (zone-less) event time, both counted in
+    days since 1970-01-01, so the session time zone never shifts it.  Lines
+    from sites west or east of UTC can show -1 or +1 around midnight; a
+    collector that holds lines back shows up as a tail of large delays.
+    Unreadable lines have no event time and are left out.
+    """
+    parts = []
+    for kind, table in ((ATTENDANCE, attendance_log), (PUBLICATION, publication_log)):
+        events = keep_rows(classify_lines(table, kind), is_readable(), ["ts", "landed_at"])
+        landed_day = F.floor(F.unix_seconds("landed_at") / SECONDS_PER_DAY).cast("int")
+        event_day = F.datediff(F.col("ts").cast("date"), F.lit("1970-01-01").cast("date"))
+        parts.append(
+            events.select(F.lit(kind).alias("log"), (landed_day - event_day).alias("delay_days"))
+        )
+    return (
+        parts[0]
+        .unionByName(parts[1])
+        .groupBy("log", "delay_days")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )

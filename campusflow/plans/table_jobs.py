@@ -189,3 +189,7 @@ def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.roster_duplicates(read_table(spark, folder, ROSTER_TABLE))
+
+
+def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.landing_delays(*_logs(spark, folder))

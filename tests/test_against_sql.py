@@ -35,6 +35,7 @@ CASES = [
     (J.report_preview, R.REPORT_HEAD_SQL),
     (J.unrostered_people, R.UNLISTED_BADGES_SQL),
     (J.roster_duplicates, R.REPEATED_ROSTER_LISTINGS_SQL),
+    (J.landing_delays, R.LANDING_DELAY_HISTOGRAM_SQL),
     (J.paired_visit_hours, R.PAIRED_VISITS_SQL),
     (J.approx_active_people, R.PEOPLE_PER_YEAR_SQL),
     (J.approx_distinct_publications, R.PUBLICATION_IDS_PER_YEAR_SQL),
