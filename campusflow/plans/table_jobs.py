@@ -36,7 +36,9 @@ def _publication_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def _attendance_moves(spark: SparkSession, folder: str) -> DataFrame:
     """(ts, person_id, direction) of readable attendance lines, for jobs that drop line_id."""
-    return report_plan.readable_events(read_table(spark, folder, ATTENDANCE_TABLE), parsing.ATTENDANCE)
+    return report_plan.readable_events(
+        read_table(spark, folder, ATTENDANCE_TABLE), parsing.ATTENDANCE
+    )
 
 
 def _authorships(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,62 +61,77 @@ def _yearly_publications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(log, line_id, value): every line of both logs as the report reads it."""
     return parsing.normalize_lines(*_logs(spark, folder))
 
 
 def line_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """(log, line_id, fields): every line of both logs split into its fields."""
     return parsing.line_fields(*_logs(spark, folder))
 
 
 def local_time_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """(log, line_id, ts): the zone-less event time of every line, or null."""
     return parsing.local_time_parse(*_logs(spark, folder))
 
 
 def strict_int_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_id, person_id, direction): attendance fields read as strict 32-bit ints."""
     return parsing.strict_int_parse(read_table(spark, folder, ATTENDANCE_TABLE))
 
 
 def parse_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable attendance lines as typed entry and exit events."""
     return _attendance_events(spark, folder)
 
 
 def parse_publications(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable publication lines as typed authorship events."""
     return _publication_events(spark, folder)
 
 
 def invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(log, line_id, line, reason): every line the report cannot read."""
     return parsing.invalid_lines(*_logs(spark, folder))
 
 
 def attendance_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_id, year, person_id, signed_hour, direction) per readable attendance line."""
     return facts.attendance_facts(_attendance_events(spark, folder))
 
 
 def publication_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_id, year, person_id, publication_id) per readable publication line."""
     return facts.publication_facts(_publication_events(spark, folder))
 
 
 def distinct_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct attendance facts, after the day has been dropped."""
     return facts.distinct_attendance(facts.attendance_facts(_attendance_moves(spark, folder)))
 
 
 def distinct_publications(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (year, author text, publication id) facts."""
     return facts.distinct_publications(facts.publication_facts(_authorships(spark, folder)))
 
 
 def yearly_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """(year, person_id, hours): the signed hours figure per badge and year."""
     return _yearly_hours(spark, folder)
 
 
 def yearly_publications(spark: SparkSession, folder: str) -> DataFrame:
+    """(year, person_id, count_pub): distinct publications per author text and year."""
     return _yearly_publications(spark, folder)
 
 
 def combine_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    """The report: yearly hours and publications matched on year and person."""
     return yearly.combine_yearly(_yearly_hours(spark, folder), _yearly_publications(spark, folder))
 
 
 def mixed_id_join(spark: SparkSession, folder: str) -> DataFrame:
+    """(year, author_text, matched_person_id): the badge each author text matches."""
     return yearly.mixed_id_join(_yearly_hours(spark, folder), _yearly_publications(spark, folder))
 
 
@@ -129,10 +146,12 @@ def _report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The report numbered 1..n in its fixed display order."""
     return ordering.report_order(_report(spark, folder))
 
 
 def report_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 rows of the ordered report."""
     return ordering.report_preview(_report(spark, folder))
 
 
@@ -151,14 +170,17 @@ def report_read_back(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """(log, outcome, lines, distinct_lines): validation outcomes per log."""
     return quality.line_quality_summary(*_logs(spark, folder))
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(log, line, copies, first_landed, last_landed) for re-delivered lines."""
     return quality.duplicate_lines(*_logs(spark, folder))
 
 
 def unrostered_people(spark: SparkSession, folder: str) -> DataFrame:
+    """(person_id, attendance_lines, publication_lines) for badges the roster lacks."""
     attendance, publications = _logs(spark, folder)
     return quality.unrostered_people(
         attendance, publications, read_table(spark, folder, ROSTER_TABLE)
@@ -166,15 +188,20 @@ def unrostered_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paired_visit_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """(year, person_id, visits, hours, unpaired_events): real time on site."""
     return visits.paired_visit_hours(_attendance_moves(spark, folder))
 
 
 def approx_active_people(spark: SparkSession, folder: str) -> DataFrame:
+    """(year, people): estimated distinct badges on site per year."""
     return sketches.approx_active_people(facts.attendance_facts(_attendance_moves(spark, folder)))
 
 
 def approx_distinct_publications(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_publications(facts.publication_facts(_authorships(spark, folder)))
+    """(year, publications): estimated distinct publication ids per year."""
+    return sketches.approx_distinct_publications(
+        facts.publication_facts(_authorships(spark, folder))
+    )
 
 
 def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,8 +215,10 @@ def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roster_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """(person_id, listings, organizations, kinds) for badges listed more than once."""
     return quality.roster_duplicates(read_table(spark, folder, ROSTER_TABLE))
 
 
 def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """(log, delay_days, lines): how many days readable lines land after their event."""
     return quality.landing_delays(*_logs(spark, folder))
