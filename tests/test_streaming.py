@@ -34,6 +34,18 @@ def stage(spark, lines, folder, files):
     return spark.read.parquet(folder).schema
 
 
+def stop_after_first_batch(query, timeout_s: float = 60.0) -> None:
+    """Stop a running query as soon as one micro-batch with input has completed."""
+    import time
+
+    deadline = time.time() + timeout_s
+    while time.time() < deadline:
+        if any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
+            break
+        time.sleep(0.05)
+    query.stop()
+
+
 def physical_lines(values):
     out = []
     for value in values:
@@ -50,8 +62,7 @@ def test_landing_resumes_without_loss_or_repeat(spark):
     first = land_lines(
         stream_table(spark, source, schema, 1), landing, checkpoint, column="line", available_now=False
     )
-    first.processAllAvailable()
-    first.stop()
+    stop_after_first_batch(first)
     again = land_lines(stream_table(spark, source, schema, 1), landing, checkpoint, column="line")
     again.awaitTermination()
     landed = Counter(r["value"] for r in spark.read.text(landing).collect())
@@ -92,9 +103,7 @@ def test_live_report_equals_batch_after_restart(spark):
             available_now=available_now,
         )
 
-    first = start(False)
-    first.processAllAvailable()
-    first.stop()
+    stop_after_first_batch(start(False))
     start(True).awaitTermination()
 
     expected = quarantined_report(log_table(spark, ATTENDANCE), log_table(spark, PUBLICATIONS, 0))
