@@ -8,28 +8,31 @@ store of Parquet tables under one folder:
     each applied slice, validated once: every unreadable line with
     (log, line_id, line, reason), and the slice's distinct facts.  Applying
     a slice overwrites that slice's own folder, so re-applying it never
-    duplicates a line.  The ``outcome=quarantine``
-    partitions are the quarantine; the ``outcome=fact`` partitions are the
-    fact history, de-duplicated on read.  The year partitions let a rebuild
-    read only the years a slice touches: the touched keys are a small,
-    filtered join side, so Spark prunes the history's year partitions
-    dynamically.
-``report/version=<n>/year=<y>`` and ``commits``
-    every applied slice writes a new version of the report rows of the years
-    it touches, and then appends one row (version, slice, years) to
-    ``commits``.  The current report is, for each year, that year's rows in
-    the highest committed version that wrote the year; untouched years are
-    never rewritten.  A failure between the two writes leaves an orphan
-    version that nobody reads and the next run replaces.
+    duplicates a line.  The ``outcome=quarantine`` partitions are the
+    quarantine.
+``facts/<log>/version=<n>/year=<y>``
+    the distinct facts of all slices so far, compacted per year.  A slice
+    rewrites the years its own facts fall in, as the distinct union of the
+    year's current facts and the slice's; other years are untouched.  A
+    rebuild therefore reads the distinct facts of the touched years, however
+    many slices came before.
+``report/version=<n>/year=<y>``
+    the report rows per year, rewritten for the years a slice touches.
+``commits``
+    for each applied slice, one row per versioned table it wrote:
+    (version, slice, table, years), appended in one write.  The current rows
+    of a table for a year are those of the highest committed version that
+    wrote that year.  A failure before the commit row leaves orphan versions
+    that nobody reads and the next run replaces.
 
 Applying a slice recomputes only the report rows its lines can change: for
 each (year, badge) it touches, the badge's hours and every author text
 reading as that badge; for each (year, text) of a non-integer author, that
-author's count.  Those rows are rebuilt from all stored facts of the
+author's count.  Those rows are rebuilt from the compacted facts of the
 affected keys and replace the old rows of the same keys; every other row is
-carried over unchanged.  Because the rebuild reads the full fact history of
-a key, applying a slice twice, or re-applying an older slice, yields the
-same report.
+carried over unchanged.  Facts only ever grow by distinct union, so
+applying a slice twice, or re-applying an older slice, yields the same
+report.
 
 One writer at a time per store; the store is not meant for concurrent
 appliers.
@@ -50,7 +53,6 @@ from pyspark.sql.types import (
 )
 
 from campusflow.functions.lines import strict_int
-from campusflow.operators.facts import distinct_attendance, distinct_publications
 from campusflow.operators.parsing import ATTENDANCE, PUBLICATION
 from campusflow.operators.yearly import combine_yearly, yearly_hours, yearly_publications
 from campusflow.plans.report import QUARANTINE_COLUMNS, classified_rows
@@ -61,29 +63,29 @@ _LINE_FIELDS = [
     StructField("line", StringType()),
     StructField("reason", StringType()),
 ]
-_PARTITION_FIELDS = [
+_FACT_FIELDS = {
+    ATTENDANCE: [
+        StructField("person_id", IntegerType()),
+        StructField("signed_hour", IntegerType()),
+        StructField("direction", IntegerType()),
+    ],
+    PUBLICATION: [
+        StructField("person_id", StringType()),
+        StructField("publication_id", StringType()),
+    ],
+}
+_SLICE_PARTITIONS = [
     StructField("slice", StringType()),
     StructField("outcome", StringType()),
     StructField("year", IntegerType()),
 ]
+_VERSION_PARTITIONS = [
+    StructField("version", LongType()),
+    StructField("year", IntegerType()),
+]
 CLASSIFIED_SCHEMAS = {
-    ATTENDANCE: StructType(
-        _LINE_FIELDS
-        + [
-            StructField("person_id", IntegerType()),
-            StructField("signed_hour", IntegerType()),
-            StructField("direction", IntegerType()),
-        ]
-        + _PARTITION_FIELDS
-    ),
-    PUBLICATION: StructType(
-        _LINE_FIELDS
-        + [
-            StructField("person_id", StringType()),
-            StructField("publication_id", StringType()),
-        ]
-        + _PARTITION_FIELDS
-    ),
+    kind: StructType(_LINE_FIELDS + fields + _SLICE_PARTITIONS)
+    for kind, fields in _FACT_FIELDS.items()
 }
 REPORT_SCHEMA = StructType(
     [
@@ -93,20 +95,21 @@ REPORT_SCHEMA = StructType(
         StructField("hours", LongType()),
     ]
 )
-# As laid out under report/: data columns, then the version and year folders.
-STORED_REPORT_SCHEMA = StructType(
-    [
-        StructField("person_id", StringType()),
-        StructField("count_pub", LongType()),
-        StructField("hours", LongType()),
-        StructField("version", LongType()),
-        StructField("year", IntegerType()),
-    ]
-)
+# The versioned tables as laid out on disk: data columns, then the folders.
+STORED_SCHEMAS = {
+    "facts/attendance": StructType(_FACT_FIELDS[ATTENDANCE] + _VERSION_PARTITIONS),
+    "facts/publication": StructType(_FACT_FIELDS[PUBLICATION] + _VERSION_PARTITIONS),
+    "report": StructType(REPORT_SCHEMA.fields[1:] + _VERSION_PARTITIONS),
+}
+FACT_TABLES = {ATTENDANCE: "facts/attendance", PUBLICATION: "facts/publication"}
+FACT_COLUMNS = {
+    kind: ["year"] + [f.name for f in fields] for kind, fields in _FACT_FIELDS.items()
+}
 COMMITS_SCHEMA = StructType(
     [
         StructField("version", LongType()),
         StructField("slice", StringType()),
+        StructField("table", StringType()),
         StructField("years", ArrayType(IntegerType())),
         StructField("committed_at", TimestampType()),
     ]
@@ -114,19 +117,19 @@ COMMITS_SCHEMA = StructType(
 
 
 class ReportStore:
-    """A folder holding the fact history, quarantine and versions of one report."""
+    """A folder holding the compacted facts, quarantine and report versions of one report."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._version: int | None = None
-        self._year_versions: dict[int, int] | None = None
+        self._year_versions: dict[str, dict[int, int]] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def create(self) -> ReportStore:
-        """Create an empty store: empty tables and report version 0."""
+        """Create an empty store."""
         empty = self.spark.createDataFrame
         empty([], COMMITS_SCHEMA).write.mode("errorifexists").parquet(self.path("commits"))
         for kind, schema in CLASSIFIED_SCHEMAS.items():
@@ -136,23 +139,11 @@ class ReportStore:
         return self
 
     def classified(self, kind: str) -> DataFrame:
-        """Every stored line of one log, as written by :func:`apply_slice`."""
+        """Every stored slice row of one log, as written by :func:`apply_slice`."""
         return self.spark.read.schema(CLASSIFIED_SCHEMAS[kind]).parquet(
             self.path(f"classified/{kind}")
         )
 
-    def attendance_facts(self) -> DataFrame:
-        """(year, person_id, signed_hour, direction, slice) of every readable attendance line."""
-        return self.classified(ATTENDANCE).where(F.col("outcome") == "fact").select(
-            "year", "person_id", "signed_hour", "direction", "slice"
-        )
-
-    def publication_facts(self) -> DataFrame:
-        """(year, person_id, publication_id, slice) of every readable publication line."""
-        return self.classified(PUBLICATION).where(F.col("outcome") == "fact").select(
-            "year", "person_id", "publication_id", "slice"
-        )
-
     def quarantine(self) -> DataFrame:
         """(log, line_id, line, reason) of every unreadable line applied so far."""
         parts = [
@@ -161,65 +152,98 @@ class ReportStore:
         ]
         return parts[0].unionByName(parts[1])
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
     def current_version(self) -> int:
-        """The highest committed report version (read once, then tracked by this writer)."""
+        """The highest committed version (read once, then tracked by this writer)."""
         if self._version is None:
-            latest = self._read("commits", COMMITS_SCHEMA).agg(F.max("version")).first()[0]
+            commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("commits"))
+            latest = commits.agg(F.max("version")).first()[0]
             self._version = 0 if latest is None else int(latest)
         return self._version
 
-    def commit(self, version: int, slice_id: str, years: list[int]) -> None:
-        """Record ``version`` as the current rows of ``years``, written for ``slice_id``."""
-        self.spark.createDataFrame(
-            [(version, slice_id, sorted(years))], "version long, slice string, years array<int>"
-        ).select("version", "slice", "years", F.current_timestamp().alias("committed_at")).write.mode(
-            "append"
-        ).parquet(self.path("commits"))
-        self._version = version
-        current = self.year_versions()
-        current.update({year: version for year in years})
-        self._year_versions = current
-
-    def year_versions(self) -> dict[int, int]:
-        """For each year in the report, the version holding its current rows.
+    def year_versions(self, table: str = "report") -> dict[int, int]:
+        """For each year of a versioned table, the version holding its current rows.
 
-        One entry per calendar year: a bound that does not grow with the
-        data, so the map is read into the driver (once, then tracked by this
-        writer).
+        One entry per table and calendar year: a bound that does not grow
+        with the data, so the map is read into the driver (once, then
+        tracked by this writer).
         """
         if self._year_versions is None:
+            commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("commits"))
             rows = (
-                self._read("commits", COMMITS_SCHEMA)
-                .select("version", F.explode("years").alias("year"))
-                .groupBy("year")
+                commits.where(F.col("table").isNotNull())
+                .select("version", "table", F.explode("years").alias("year"))
+                .groupBy("table", "year")
                 .agg(F.max("version").alias("version"))
                 .collect()
             )
-            self._year_versions = {row["year"]: row["version"] for row in rows}
-        return dict(self._year_versions)
+            mapping: dict[str, dict[int, int]] = {}
+            for row in rows:
+                mapping.setdefault(row["table"], {})[row["year"]] = row["version"]
+            self._year_versions = mapping
+        return dict(self._year_versions.get(table, {}))
 
-    def report(self, years: list[int] | None = None) -> DataFrame:
-        """(year, person_id, count_pub, hours): the current report, or only ``years``."""
-        current = self.year_versions()
+    def commit(self, version: int, slice_id: str, written: dict[str, list[int]]) -> None:
+        """Record the years of each table written as ``version`` for ``slice_id``.
+
+        One row per table written, all in a single append, so the commit is
+        one atomic write.
+        """
+        rows = [(version, slice_id, table, sorted(years)) for table, years in written.items()]
+        if not rows:
+            rows = [(version, slice_id, None, [])]
+        self.spark.createDataFrame(
+            rows, "version long, slice string, table string, years array<int>"
+        ).select(
+            "version", "slice", "table", "years", F.current_timestamp().alias("committed_at")
+        ).coalesce(1).write.mode("append").parquet(self.path("commits"))
+        self._version = version
+        mapping = self._year_versions if self._year_versions is not None else {}
+        for table, years in written.items():
+            mapping.setdefault(table, {}).update({year: version for year in years})
+        self._year_versions = mapping
+
+    def read_years(
+        self, table: str, years: list[int] | None = None, versions: dict[int, int] | None = None
+    ) -> DataFrame:
+        """Current rows of a versioned table, for ``years`` (all years when None).
+
+        ``versions`` overrides the committed version of some years (rows
+        written for a commit that is still being prepared).
+        """
+        current = self.year_versions(table)
+        current.update(versions or {})
         wanted = sorted(current if years is None else set(years) & set(current))
+        schema = STORED_SCHEMAS[table]
+        columns = ["year"] + [f.name for f in schema.fields if f.name not in ("version", "year")]
         if not wanted:
-            return self.spark.createDataFrame([], REPORT_SCHEMA)
-        paths = [self.path(f"report/version={current[y]}/year={y}") for y in wanted]
+            return self.spark.createDataFrame([], StructType([schema[c] for c in columns]))
+        paths = [self.path(f"{table}/version={current[y]}/year={y}") for y in wanted]
         return (
-            self.spark.read.schema(STORED_REPORT_SCHEMA)
-            .option("basePath", self.path("report"))
+            self.spark.read.schema(schema)
+            .option("basePath", self.path(table))
             .parquet(*paths)
-            .select(*REPORT_SCHEMA.fieldNames())
+            .select(*columns)
         )
 
+    def attendance_facts(self) -> DataFrame:
+        """(year, person_id, signed_hour, direction): every distinct attendance fact."""
+        return self.read_years(FACT_TABLES[ATTENDANCE])
+
+    def publication_facts(self) -> DataFrame:
+        """(year, person_id, publication_id): every distinct publication fact."""
+        return self.read_years(FACT_TABLES[PUBLICATION])
+
+    def report(self, years: list[int] | None = None) -> DataFrame:
+        """(year, person_id, count_pub, hours): the current report, or only ``years``."""
+        return self.read_years("report", years)
+
 
 def _with_match_key(df: DataFrame) -> DataFrame:
     """Add (badge, text): the badge for person texts reading as integers, else the text."""
     badge = strict_int(F.col("person_id"))
-    return df.select("*", badge.alias("badge"), F.when(badge.isNull(), F.col("person_id")).alias("text"))
+    return df.select(
+        "*", badge.alias("badge"), F.when(badge.isNull(), F.col("person_id")).alias("text")
+    )
 
 
 def apply_slice(
@@ -228,56 +252,92 @@ def apply_slice(
     publication_rows: DataFrame,
     slice_id: str,
 ) -> int:
-    """Merge one slice of raw log rows into the store; return the new report version.
+    """Merge one slice of raw log rows into the store; return the new version.
 
     Both inputs hold ``line_id`` and ``line``.  Each log's slice is scanned
     and parsed once into the store's classified table: unreadable lines
-    form the slice's quarantine, readable ones its facts.  The report rows
-    whose keys the slice touches are then rebuilt and a new report version
-    committed.
+    form the slice's quarantine, readable ones its distinct facts.  The
+    facts are merged into the compacted facts of their years, the report
+    rows whose keys the slice touches are rebuilt from them, and the new
+    version is committed.
     """
+    slice_facts = {}
     for kind, rows in ((ATTENDANCE, attendance_rows), (PUBLICATION, publication_rows)):
+        target = store.path(f"classified/{kind}/slice={slice_id}")
         classified_rows(rows, kind).write.mode("overwrite").partitionBy("outcome", "year").parquet(
-            store.path(f"classified/{kind}/slice={slice_id}")
+            target
+        )
+        slice_facts[kind] = (
+            store.classified(kind)
+            .where((F.col("slice") == slice_id) & (F.col("outcome") == "fact"))
+            .select(*FACT_COLUMNS[kind])
         )
 
-    slice_att = store.attendance_facts().where(F.col("slice") == slice_id)
-    slice_pub = store.publication_facts().where(F.col("slice") == slice_id)
+    # The years each log's facts fall in: one value per calendar year.
+    year_rows = (
+        slice_facts[ATTENDANCE].select(F.lit(ATTENDANCE).alias("log"), "year")
+        .unionByName(slice_facts[PUBLICATION].select(F.lit(PUBLICATION).alias("log"), "year"))
+        .distinct()
+        .collect()
+    )
+    fact_years = {kind: sorted(r["year"] for r in year_rows if r["log"] == kind) for kind in slice_facts}
+    years = sorted(set(fact_years[ATTENDANCE]) | set(fact_years[PUBLICATION]))
+    version = store.current_version() + 1
+
+    written: dict[str, list[int]] = {}
+    for kind, table in FACT_TABLES.items():
+        if fact_years[kind]:
+            merged = (
+                store.read_years(table, fact_years[kind])
+                .unionByName(slice_facts[kind])
+                .distinct()
+            )
+            merged.write.mode("overwrite").partitionBy("year").parquet(
+                store.path(f"{table}/version={version}")
+            )
+            written[table] = fact_years[kind]
+    fact_versions = {
+        kind: {year: version for year in fact_years[kind]} for kind in FACT_TABLES
+    }
+    att_facts = store.read_years(FACT_TABLES[ATTENDANCE], years, fact_versions[ATTENDANCE])
+    pub_facts = store.read_years(FACT_TABLES[PUBLICATION], years, fact_versions[PUBLICATION])
+
     touched = (
-        slice_att.select("year", F.col("person_id").alias("badge"), F.lit(None).cast("string").alias("text"))
-        .unionByName(_with_match_key(slice_pub).select("year", "badge", "text"))
+        slice_facts[ATTENDANCE].select(
+            "year", F.col("person_id").alias("badge"), F.lit(None).cast("string").alias("text")
+        )
+        .unionByName(_with_match_key(slice_facts[PUBLICATION]).select("year", "badge", "text"))
         .distinct()
     )
     touched_badges = touched.where(F.col("badge").isNotNull()).select("year", "badge")
     touched_texts = touched.where(F.col("text").isNotNull()).select("year", "text")
 
-    att_history = store.attendance_facts().join(
+    att_history = att_facts.join(
         touched_badges.withColumnRenamed("badge", "person_id"), ["year", "person_id"], "left_semi"
     )
-    pub_keyed = _with_match_key(store.publication_facts())
+    pub_keyed = _with_match_key(pub_facts)
     pub_history = pub_keyed.join(touched_badges, ["year", "badge"], "left_semi").unionByName(
         pub_keyed.join(touched_texts, ["year", "text"], "left_semi")
     )
+    # Compacted facts are already distinct.
     rebuilt = combine_yearly(
-        yearly_hours(distinct_attendance(att_history)),
-        yearly_publications(distinct_publications(pub_history)),
+        yearly_hours(att_history),
+        yearly_publications(pub_history.select(*FACT_COLUMNS[PUBLICATION])),
     )
 
-    # Only the touched years are rewritten; one value per calendar year.
-    years = [row["year"] for row in touched.select("year").distinct().collect()]
-    previous = store.report(years)
-    prev_keyed = _with_match_key(previous)
+    # Only the touched years of the report are rewritten.
+    prev_keyed = _with_match_key(store.report(years))
     carried = (
         prev_keyed.join(touched_badges, ["year", "badge"], "left_anti")
         .join(touched_texts, ["year", "text"], "left_anti")
         .select(*REPORT_SCHEMA.fieldNames())
     )
-    version = store.current_version() + 1
     if years:
         carried.unionByName(rebuilt).write.mode("overwrite").partitionBy("year").parquet(
             store.path(f"report/version={version}")
         )
-    store.commit(version, slice_id, years)
+        written["report"] = years
+    store.commit(version, slice_id, written)
     return version
 
 
