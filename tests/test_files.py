@@ -68,3 +68,10 @@ def test_log_scan_breaks(spark):
     assert whole == sorted(["a", "b", "", "c", "d", "e", "", "f"])
     single = sorted(r["value"] for r in read_log(spark, os.path.join(path, "two.txt")).collect())
     assert single == ["f"]
+
+
+def test_batch_job_command_line_usage(capsys):
+    from campusflow.plans import batch_job
+
+    assert batch_job.main(["only-one-path"]) == 2
+    assert "usage" in capsys.readouterr().err

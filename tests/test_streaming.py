@@ -137,3 +137,20 @@ def test_command_line_entry_points(spark):
     assert live_report.main([a_src, p_src, store_dir, checkpoint]) == 0
     batch = quarantined_report(log_table(spark, ATTENDANCE), log_table(spark, PUBLICATIONS))
     assert report_rows(ReportStore(spark, store_dir).report()) == report_rows(batch.report)
+
+
+def test_failed_feed_is_reported_after_the_other_finishes(spark):
+    import pytest
+
+    root = scratch()
+    good = os.path.join(root, "good")
+    log_table(spark, PUBLICATIONS).select("line").write.text(good)
+    bad_source = os.path.join(root, "bad")
+    log_table(spark, ["x"]).select("line").write.text(bad_source)
+    # A feed whose rows all fail an assertion, so its query fails once it runs.
+    broken = stream_text(spark, bad_source).selectExpr("assert_true(false) AS value")
+    feeds = {"publication": stream_text(spark, good), "broken": broken}
+    with pytest.raises(Exception):
+        land_feeds(feeds, os.path.join(root, "landing"), os.path.join(root, "checkpoints"))
+    landed = Counter(r["value"] for r in spark.read.text(os.path.join(root, "landing", "publication")).collect())
+    assert landed == physical_lines(PUBLICATIONS)
