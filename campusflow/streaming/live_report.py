@@ -8,7 +8,11 @@ become facts, and the report rows they touch are rebuilt.
 
 No watermark is used: a line that lands days late or twice still counts
 exactly as in the batch report, because facts are de-duplicated against
-the whole stored history of their key.  A micro-batch re-run after a
+the whole stored history of their key.  That history lives in the store's
+Parquet tables rather than in the streaming state store: the live report,
+the batch refresh and plain batch reads then share one format, and the
+state stays compact (distinct facts per year) instead of growing with an
+unbounded de-duplication state.  A micro-batch re-run after a
 restart has the same batch id, overwrites its own slice and rebuilds the
 same rows, so the end state does not depend on where the query stopped.
 """
