@@ -15,7 +15,13 @@ from campusflow.sources.report_files import read_report, read_report_lines, writ
 from campusflow.sources.tables import read_log
 from helpers import report_rows
 
-REPORT = [(2020, "11111111", 1, 5), (2021, "a, b", 2, -3), (2022, "", 0, 0), (2023, "x]y", 1, 1)]
+REPORT = [
+    (2020, "11111111", 1, 5),
+    (2021, "a, b", 2, -3),
+    (2022, "", 0, 0),
+    (2023, "x]y", 1, 1),
+    (2024, "p\rq", 1, 0),
+]
 
 
 def scratch() -> str:
@@ -27,7 +33,13 @@ def test_text_round_trip(spark):
     report = spark.createDataFrame(REPORT, "year int, person_id string, count_pub long, hours long")
     write_report(report, folder)
     lines = sorted(r["value"] for r in read_report_lines(spark, folder).collect())
-    assert lines == ["[2020,11111111,1,5]", "[2021,a, b,2,-3]", "[2022,,0,0]", "[2023,x]y,1,1]"]
+    assert lines == [
+        "[2020,11111111,1,5]",
+        "[2021,a, b,2,-3]",
+        "[2022,,0,0]",
+        "[2023,x]y,1,1]",
+        "[2024,p\rq,1,0]",
+    ]
     assert report_rows(read_report(spark, folder)) == sorted(REPORT)
     with pytest.raises(Exception):
         write_report(report, folder)
