@@ -19,6 +19,8 @@ same rows, so the end state does not depend on where the query stopped.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +36,13 @@ def start_live_report(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the query that merges every micro-batch of both feeds into ``store``."""
+    """Start the query that merges every micro-batch of both feeds into ``store``.
+
+    Slices are named after the checkpoint and the batch id: a restart from
+    the same checkpoint re-applies a batch under the same name (idempotent),
+    while another checkpoint feeding the same store never reuses a name.
+    """
+    checkpoint_tag = hashlib.sha1(checkpoint_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     rows = attendance_stream.select(
         F.lit(ATTENDANCE).alias("log"), "line_id", "line"
     ).unionByName(publication_stream.select(F.lit(PUBLICATION).alias("log"), "line_id", "line"))
@@ -46,7 +54,7 @@ def start_live_report(
                 store,
                 batch.where(F.col("log") == ATTENDANCE).select("line_id", "line"),
                 batch.where(F.col("log") == PUBLICATION).select("line_id", "line"),
-                slice_id=f"batch-{batch_id:012d}",
+                slice_id=f"stream-{checkpoint_tag}-{batch_id:012d}",
             )
         finally:
             batch.unpersist()

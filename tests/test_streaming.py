@@ -154,3 +154,21 @@ def test_failed_feed_is_reported_after_the_other_finishes(spark):
         land_feeds(feeds, os.path.join(root, "landing"), os.path.join(root, "checkpoints"))
     landed = Counter(r["value"] for r in spark.read.text(os.path.join(root, "landing", "publication")).collect())
     assert landed == physical_lines(PUBLICATIONS)
+
+
+def test_two_checkpoints_feeding_one_store_keep_both_quarantines(spark):
+    root = scratch()
+    a_src, p_src = os.path.join(root, "a"), os.path.join(root, "p")
+    a_schema = stage(spark, ATTENDANCE, a_src, 1)
+    p_schema = stage(spark, PUBLICATIONS, p_src, 1)
+    store = ReportStore(spark, os.path.join(root, "store")).create()
+    for name in ("first", "second"):
+        start_live_report(
+            stream_table(spark, a_src, a_schema, 1),
+            stream_table(spark, p_src, p_schema, 1),
+            store,
+            os.path.join(root, f"checkpoint-{name}"),
+        ).awaitTermination()
+    expected = quarantined_report(log_table(spark, ATTENDANCE), log_table(spark, PUBLICATIONS))
+    assert report_rows(store.report()) == report_rows(expected.report)
+    assert store.quarantine().count() == 2 * expected.quarantine.count()
