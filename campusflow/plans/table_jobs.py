@@ -222,3 +222,40 @@ def roster_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
     """(log, delay_days, lines): how many days readable lines land after their event."""
     return quality.landing_delays(*_logs(spark, folder))
+
+
+def job_names() -> list[str]:
+    """Names of the jobs in this module that take (spark, folder)."""
+    import inspect
+
+    return sorted(
+        name
+        for name, value in globals().items()
+        if inspect.isfunction(value)
+        and not name.startswith("_")
+        and value.__module__ == __name__
+        and list(inspect.signature(value).parameters) == ["spark", "folder"]
+    )
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m campusflow.plans.table_jobs JOB TABLES_FOLDER OUTPUT_FOLDER``.
+
+    Runs one job over the stored tables and writes its result as Parquet to
+    a new folder (an existing folder is an error).
+    """
+    import sys
+
+    args = list(sys.argv[1:] if argv is None else argv)
+    names = job_names()
+    if len(args) < 3 or args[0] not in names:
+        print("usage: table_jobs JOB TABLES_FOLDER OUTPUT_FOLDER", file=sys.stderr)
+        print("jobs: " + ", ".join(names), file=sys.stderr)
+        return 2
+    spark = SparkSession.builder.appName(f"campusflow-{args[0]}").getOrCreate()
+    globals()[args[0]](spark, args[1]).write.mode("errorifexists").parquet(args[2])
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -87,3 +87,19 @@ def test_batch_job_command_line_usage(capsys):
 
     assert batch_job.main(["only-one-path"]) == 2
     assert "usage" in capsys.readouterr().err
+
+
+def test_table_job_command_line(spark, capsys):
+    from campusflow.plans import table_jobs
+    from helpers import data_dir
+
+    assert "yearly_hours" in table_jobs.job_names()
+    assert "main" not in table_jobs.job_names()
+    assert table_jobs.main(["no_such_job", "x", "y"]) == 2
+    assert "jobs:" in capsys.readouterr().err
+    out = os.path.join(scratch(), "hours")
+    assert table_jobs.main(["yearly_hours", data_dir("sf0.001"), out]) == 0
+    stored = spark.read.parquet(out)
+    assert sorted(map(tuple, stored.collect())) == sorted(
+        map(tuple, table_jobs.yearly_hours(spark, data_dir("sf0.001")).collect())
+    )
