@@ -302,13 +302,11 @@ def apply_slice(
     att_facts = store.read_years(FACT_TABLES[ATTENDANCE], years, fact_versions[ATTENDANCE])
     pub_facts = store.read_years(FACT_TABLES[PUBLICATION], years, fact_versions[PUBLICATION])
 
-    touched = (
-        slice_facts[ATTENDANCE].select(
-            "year", F.col("person_id").alias("badge"), F.lit(None).cast("string").alias("text")
-        )
-        .unionByName(_with_match_key(slice_facts[PUBLICATION]).select("year", "badge", "text"))
-        .distinct()
-    )
+    # Keys touched by the slice.  They only feed semi and anti joins, where a
+    # repeated key changes nothing, so they are not de-duplicated.
+    touched = slice_facts[ATTENDANCE].select(
+        "year", F.col("person_id").alias("badge"), F.lit(None).cast("string").alias("text")
+    ).unionByName(_with_match_key(slice_facts[PUBLICATION]).select("year", "badge", "text"))
     touched_badges = touched.where(F.col("badge").isNotNull()).select("year", "badge")
     touched_texts = touched.where(F.col("text").isNotNull()).select("year", "text")
 
