@@ -40,6 +40,8 @@ appliers.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -246,6 +248,24 @@ def _with_match_key(df: DataFrame) -> DataFrame:
     )
 
 
+_FACT_YEAR_FOLDER = re.compile(r"/outcome=fact/year=(-?[0-9]+)/")
+
+
+def _fact_years_written(store: ReportStore, kind: str, slice_id: str) -> list[int]:
+    """Years of the facts a slice just wrote, read from its partition folders.
+
+    The file listing happens in the driver and runs no Spark job; there is
+    one folder per calendar year.
+    """
+    files = (
+        store.spark.read.schema(CLASSIFIED_SCHEMAS[kind])
+        .parquet(store.path(f"classified/{kind}/slice={slice_id}"))
+        .inputFiles()
+    )
+    years = {int(m.group(1)) for f in files if (m := _FACT_YEAR_FOLDER.search(f))}
+    return sorted(years)
+
+
 def apply_slice(
     store: ReportStore,
     attendance_rows: DataFrame,
@@ -274,13 +294,7 @@ def apply_slice(
         )
 
     # The years each log's facts fall in: one value per calendar year.
-    year_rows = (
-        slice_facts[ATTENDANCE].select(F.lit(ATTENDANCE).alias("log"), "year")
-        .unionByName(slice_facts[PUBLICATION].select(F.lit(PUBLICATION).alias("log"), "year"))
-        .distinct()
-        .collect()
-    )
-    fact_years = {kind: sorted(r["year"] for r in year_rows if r["log"] == kind) for kind in slice_facts}
+    fact_years = {kind: _fact_years_written(store, kind, slice_id) for kind in slice_facts}
     years = sorted(set(fact_years[ATTENDANCE]) | set(fact_years[PUBLICATION]))
     version = store.current_version() + 1
 
