@@ -83,7 +83,10 @@ def main(argv: list[str] | None = None) -> int:
     continuous = "--continuous" in args
     paths = [a for a in args if a != "--continuous"]
     if len(paths) < 4:
-        print(main.__doc__, file=sys.stderr)
+        print(
+            "usage: live_report ATT_DIR PUB_DIR STORE_DIR CHECKPOINT_DIR [--continuous]",
+            file=sys.stderr,
+        )
         return 2
     attendance_dir, publication_dir, store_dir, checkpoint_dir = paths[:4]
     spark = SparkSession.builder.appName("campusflow-live-report").getOrCreate()
