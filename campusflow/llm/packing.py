@@ -14,6 +14,7 @@ into powers of two, which always fill windows exactly.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,7 +30,7 @@ CAPACITY = 2048
 END_TOKEN = 1
 MOST_SLACK = 16
 NUMBERING_BUCKETS = 256
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 PIECES = "doc_id long, doc_tokens long, start long, length int, ids_crc32 long, part_crcs array<long>"
 
 
@@ -38,6 +39,10 @@ def _lower(text: bytes) -> bytes:
     return text if b"<|" in text else text.lower()
 
 
+#: Letters and the marks after them are always encoded apart.
+_LETTERS_THEN_MARKS = re.compile(rb"([a-z]+)([!-/:-@[-`{-~]+)")
+
+
 class WordEncoder:
     """Token ids of a text, word by word.
 
@@ -56,12 +61,15 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         split = [_lower(text.encode("utf-8", "replace")).split() for text in texts]
-        new = list(set().union(*split).difference(self._known)) if split else []
+        new = set().union(*split).difference(self._known)
         if len(self._known) + len(new) > CACHED_WORDS:
             self._known.clear()
-            new = list(set().union(*split))
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._known.update((w, np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            new = set().union(*split)
+        apart = {w: m.groups() for w in new if (m := _LETTERS_THEN_MARKS.fullmatch(w))}
+        whole = list((new - apart.keys()).union(*apart.values()).difference(self._known))
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
+        self._known.update((w, np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(whole, found))
+        self._known.update((w, self._known[a] + self._known[b]) for w, (a, b) in apart.items())
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
