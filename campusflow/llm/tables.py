@@ -34,3 +34,15 @@ def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
 
 def _colons(schema: str) -> str:
     return ",".join(":".join(part.split()) for part in schema.split(","))
+
+
+def salted_join(rows: DataFrame, groups: DataFrame, on: list[str], salts: int = 16) -> DataFrame:
+    """Left join of ``rows`` with the one row per key of ``groups``.
+
+    Rows of one key are spread over ``salts`` tasks, so a key that holds a
+    large part of all rows is no hot spot.  ``groups`` is repeated per salt
+    and should hold only keys that need the join.
+    """
+    spread = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+    return salted.join(spread, [*on, "_salt"], "left").drop("_salt")
