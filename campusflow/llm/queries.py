@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.llm.embedding_dedup import group_similar_vectors
+from campusflow.llm.jaccard_join import group_similar
 from campusflow.llm.mixing import mix_sources
 from campusflow.llm.packing import pack
 from campusflow.llm.pii import BASE_KINDS, find_personal_data
 from campusflow.llm.quality_classifier import fit_rules, score_quality
 from campusflow.llm.quality_rules import rule_report
 from campusflow.llm.sharding import assign_shards
+from campusflow.llm.substring_dedup import remove_repeated_passages
 from campusflow.llm.tables import read_table
 from campusflow.llm.warc import archive_pages
 
@@ -54,6 +57,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their four-word sequences."""
+    return group_similar(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document a mix with weighted sources takes."""
     return mix_sources(read_table(spark, folder, "documents"))
@@ -75,3 +90,8 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back."""
     return archive_pages(read_table(spark, folder, "pages"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return group_similar_vectors(read_table(spark, folder, "embeddings"))
