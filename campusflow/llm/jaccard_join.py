@@ -12,7 +12,8 @@ partner in the next band sends that band's signatures too.
 Equal sets are merged first.  For each shared signature, all sets are then
 compared with one pivot, the set that shares most.  Pairs that these links do
 not connect are compared too unless their distances to the pivot already
-rule out a link.
+rule out a link.  Counts of n-grams per hash cell bound what two sets can have
+in common, so only the texts of likely pairs are read again.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ from campusflow.llm.word_hashes import blocks, mix
 
 WORDS = 5
 PERCENT = 80
-SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>, shingles array<long>"
+CELLS = 128
+BROADCAST_IDS = 1_000_000
+SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>, cells array<int>"
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -97,6 +100,14 @@ def _set_name(shingles: np.ndarray) -> tuple[int, int]:
     return int(a.astype(np.int64)), int(b.astype(np.int64))
 
 
+def _encoded(rows: pd.DataFrame) -> list[bytes]:
+    return [t.encode("utf-8", "replace") for t in rows["text"]]
+
+
+def _cell_counts(shingles: np.ndarray) -> np.ndarray:
+    return np.bincount((mix(shingles) >> np.uint64(40)).astype(np.int64) % CELLS, minlength=CELLS).astype(np.int32)
+
+
 def _chunk_signatures(texts: list[bytes], words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct signatures of a chunk; flag 1 marks those of several different sets."""
     sets = {_set_name(s): s for s in shingle_sets(texts, words)}
@@ -108,7 +119,7 @@ def _chunk_signatures(texts: list[bytes], words: int, percent: int) -> tuple[np.
 
 
 def find_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document its set's size and name, and, if it shares signatures, those and the set."""
+    """Per document its set's size and name, and, if it shares signatures, those and its cell counts."""
     count = partitions(docs.sparkSession)
     chunks = docs.select(
         F.col("doc_id").cast("long"),
@@ -116,74 +127,109 @@ def find_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         chunk_of("doc_id", count).alias("chunk"),
     ).groupBy("chunk")
 
-    def encoded(chunk: pd.DataFrame) -> list[bytes]:
-        return [t.encode("utf-8", "replace") for t in chunk["text"]]
-
     def send(key: tuple, chunk: pd.DataFrame) -> pd.DataFrame:
-        return sent_keys(int(key[0]), *_chunk_signatures(encoded(chunk), words, percent), count)
+        return sent_keys(int(key[0]), *_chunk_signatures(_encoded(chunk), words, percent), count)
 
     shared = find_shared(chunks.applyInPandas(send, KEYS), lambda sent, some, every: (sent > 1) | (some > 0))
 
     def describe(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         keys, rows = joined_keys(zip(found["bucket"], found["keys"])), []
         if not chunk.empty:
-            for doc_id, shingles in zip(chunk["doc_id"].astype("Int64"), shingle_sets(encoded(chunk), words)):
+            for doc_id, shingles in zip(chunk["doc_id"].astype("Int64"), shingle_sets(_encoded(chunk), words)):
                 own = np.unique(signatures(shingles, percent))
                 own = own[is_member(own, keys)].astype(np.int64)
                 row = (None if doc_id is pd.NA else doc_id, len(shingles), *_set_name(shingles))
-                rows.append((*row, own, shingles.view(np.int64)) if len(own) else (*row, None, None))
-        out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "signatures", "shingles"])
+                rows.append((*row, own, _cell_counts(shingles)) if len(own) else (*row, None, None))
+        out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "signatures", "cells"])
         return out.astype({"doc_id": "Int64"})
 
     return chunks.cogroup(shared.groupBy("chunk")).applyInPandas(describe, SETS)
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (u, v) with ``distance`` (1 - Jaccard) and ``linked``."""
+def _bounded(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) with ``least``, the smallest distance their cell counts allow, and ``possible``."""
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
+        return sets.select(
+            F.col("doc_id").alias(name), F.col("n_shingles").alias(f"{name}_size"), F.col("cells").alias(f"{name}_cells")
+        )
 
-    common = F.size(F.array_intersect("u_set", "v_set"))
+    common = F.aggregate(
+        F.zip_with("u_cells", "v_cells", lambda a, b: F.least(a, b)), F.lit(0).cast("long"), lambda total, x: total + x
+    )
+    smaller, larger = F.least("u_size", "v_size"), F.greatest("u_size", "v_size")
     counted = pairs.join(side("v"), "v").join(side("u"), "u").select(
-        "u", "v", common.alias("common"), (F.size("u_set") + F.size("v_set")).alias("both")
+        "u",
+        "v",
+        F.when(100 * smaller >= percent * larger, common).otherwise(smaller).alias("common"),
+        (smaller + larger).alias("both"),
     )
     union = F.col("both") - F.col("common")
     return counted.select(
-        "u", "v", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked")
+        "u", "v", (1 - F.col("common") / union).alias("least"), (100 * F.col("common") >= percent * union).alias("possible")
+    )
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (u, v) that link, with their exact distance."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [s.view(np.int64) for s in shingle_sets(_encoded(batch), words)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": found})
+
+    ids = materialize(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidate-ids")
+    few = ids.count() <= BROADCAST_IDS
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+    chosen = texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+    sets = materialize(chosen.mapInPandas(read, "doc_id long, shingles array<long>"), "candidate-sets")
+    u, v = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"{n}_set")) for n in "uv")
+    common = F.size(F.array_intersect("u_set", "v_set"))
+    counted = pairs.join(v, "v").join(u, "u").select(
+        "u", "v", common.alias("common"), (F.size("u_set") + F.size("v_set")).alias("both")
+    )
+    union = F.col("both") - F.col("common")
+    return counted.where(100 * F.col("common") >= percent * union).select(
+        "u", "v", (1 - F.col("common") / union).alias("distance")
     )
 
 
-def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
+def _linked_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) for the different sets that have links."""
-    members = materialize(sets.select(F.col("doc_id").alias("v"), F.explode("signatures").alias("signature")), "signatures")
+    members = sets.select(F.col("doc_id").alias("v"), F.explode("signatures").alias("signature"))
     crowds = members.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    crowded = salted_join(members, crowds, ["signature"]).where("sets is not null")
+    crowded = materialize(members.join(crowds, "signature"), "signature-members")
     shares = crowded.groupBy("v").agg(F.sum("sets").alias("shares"))
-    ranked = materialize(crowded.select("signature", "v").join(shares, "v"), "signature-members")
-    pivots = ranked.groupBy("signature").agg(F.max(F.struct("shares", "v"))["v"].alias("u"))
-    around = materialize(salted_join(ranked.select("signature", "v"), pivots, ["signature"]), "signature-pivots")
-    first = materialize(_compare(around.where("u <> v").select("u", "v").distinct(), sets, percent), "pivot-distances")
-    links = first.where("linked").select("u", "v")
-    found = connected_components(links)
+    pivots = crowded.join(shares, "v").groupBy("signature").agg(F.max(F.struct("shares", "v"))["v"].alias("u"))
+    around = materialize(crowded.select("signature", "v").join(pivots, "signature"), "signature-pivots")
+    near = materialize(_bounded(around.where("u <> v").select("u", "v").distinct(), sets, percent), "pivot-bounds")
+    first = materialize(_linked(near.where("possible").select("u", "v"), docs, words, percent), "pivot-links")
+    found = connected_components(first.select("u", "v"))
 
     # Members that their pivot does not reach may still have links of their own.
-    apart = around.join(first, ["u", "v"]).join(found.withColumnRenamed("node", "v"), "v", "left").select(
-        "signature", "u", "v", "distance", "linked", F.coalesce("component", "v").alias("component")
+    apart = materialize(
+        around.join(near.select("u", "v", "least"), ["u", "v"])
+        .join(first, ["u", "v"], "left")
+        .join(found.withColumnRenamed("node", "v"), "v", "left")
+        .select("signature", "v", "least", "distance", F.coalesce("component", "v").alias("component")),
+        "signature-distances",
     )
-    apart = materialize(apart, "signature-distances")
-    loose = apart.where(~F.col("linked")).select(
-        "signature", F.col("v").alias("w"), F.col("distance").alias("w_distance"), F.col("component").alias("w_component")
+    loose = apart.where("distance is null").select(
+        "signature", F.col("v").alias("w"), F.col("least").alias("w_least"), F.col("component").alias("w_component")
     )
     most = (100 - percent) / 100 + 1e-9
     pairs = (
         loose.join(apart, "signature")
-        .where((F.col("component") != F.col("w_component")) & (F.abs(F.col("distance") - F.col("w_distance")) <= most))
+        .where("component <> w_component and (distance is not null or v < w)")
+        .where(F.col("w_least") - F.coalesce("distance", F.lit(1.0)) <= most)
         .select(F.least("v", "w").alias("u"), F.greatest("v", "w").alias("v"))
         .distinct()
     )
-    others = materialize(_compare(pairs, sets, percent).where("linked").select("u", "v"), "other-links")
-    return found if others.isEmpty() else connected_components(links.unionByName(others))
+    likely = materialize(_bounded(pairs, sets, percent).where("possible").select("u", "v"), "other-pairs")
+    if likely.isEmpty():
+        return found
+    others = _linked(likely, docs, words, percent).select("u", "v")
+    return connected_components(first.select("u", "v").unionByName(others))
 
 
 def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -212,7 +258,7 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     )
     firsts = named.where("doc_id = first_id").select("doc_id").distinct()
     different = sets.where("signatures is not null").join(firsts, "doc_id").dropDuplicates(["doc_id"])
-    components = _linked_sets(materialize(different, "different-sets"), percent)
+    components = _linked_sets(materialize(different, "different-sets"), docs, words, percent)
     moved = components.where("node <> component").withColumnRenamed("node", "first_id")
     return salted_join(named, moved, ["first_id"]).select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
