@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
@@ -34,7 +34,7 @@ WORDS = 5
 PERCENT = 80
 CELLS = 128
 BROADCAST_IDS = 1_000_000
-SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>, cells array<int>"
+SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>, cells array<int>, spare int"
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -67,30 +67,35 @@ def size_bands(percent: int, size: int) -> list[tuple[int, int]]:
     return found
 
 
+def most_differences(percent: int, largest: int) -> int:
+    """In how many elements similar sets of at most ``largest`` elements can differ."""
+    return (100 - percent) * 2 * largest // (100 + percent)
+
+
+def spare_groups(differences: int) -> int:
+    return differences // 8
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set, such that similar sets share at least one.
 
-    Nearly empty parts are alike in many sets.  There are ``spare`` more
-    groups than needed, so a set may leave out up to that many signatures.
+    There are :func:`spare_groups` more groups than needed, and similar sets
+    share one more signature for each.
     """
     found = []
     low, high = (shingles & _LOW).astype(np.float64), (shingles >> np.uint64(32)).astype(np.float64)
     place = mix(shingles + np.uint64(1))
     for band, largest in size_bands(percent, len(shingles)):
-        differences = (100 - percent) * 2 * largest // (100 + percent)
-        spare = differences // 16
-        groups = differences // 2 + 1 + spare
+        differences = most_differences(percent, largest)
+        groups = differences // 2 + 1 + spare_groups(differences)
         part = ((place >> np.uint64(8)) % np.uint64(groups) * np.uint64(3) + (place & np.uint64(255)) % np.uint64(3)).astype(np.int64)
 
-        def two_of_three(weights: np.ndarray | None) -> np.ndarray:
+        def two_of_three(weights: np.ndarray) -> np.ndarray:
             sums = np.bincount(part, weights, 3 * groups).reshape(-1, 3)
             return (sums.sum(axis=1, keepdims=True) - sums).ravel().astype(np.uint64)
 
-        sizes = two_of_three(None)
         name = np.arange(3 * groups, dtype=np.uint64) + np.uint64(band << 40)
-        keys = mix(mix(two_of_three(low) + name) ^ two_of_three(high))
-        small = sizes < 2
-        found.append(keys[~small] if small.sum() <= spare else keys)
+        found.append(mix(mix(two_of_three(low) + name) ^ two_of_three(high)))
     return np.concatenate(found) >> np.uint64(64 - KEY_BITS) if found else np.zeros(0, np.uint64)
 
 
@@ -138,9 +143,10 @@ def find_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for doc_id, shingles in zip(chunk["doc_id"].astype("Int64"), shingle_sets(_encoded(chunk), words)):
                 own = np.unique(signatures(shingles, percent))
                 own = own[is_member(own, keys)].astype(np.int64)
+                spare = min((spare_groups(most_differences(percent, n)) for _, n in size_bands(percent, len(shingles))), default=0)
                 row = (None if doc_id is pd.NA else doc_id, len(shingles), *_set_name(shingles))
-                rows.append((*row, own, _cell_counts(shingles)) if len(own) else (*row, None, None))
-        out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "signatures", "cells"])
+                rows.append((*row, own, _cell_counts(shingles), spare) if len(own) else (*row, None, None, 0))
+        out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "signatures", "cells", "spare"])
         return out.astype({"doc_id": "Int64"})
 
     return chunks.cogroup(shared.groupBy("chunk")).applyInPandas(describe, SETS)
@@ -196,9 +202,18 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
 
 def _linked_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) for the different sets that have links."""
-    members = sets.select(F.col("doc_id").alias("v"), F.explode("signatures").alias("signature"))
+    members = sets.select(F.col("doc_id").alias("v"), "spare", F.explode("signatures").alias("signature"))
     crowds = members.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    crowded = materialize(members.join(crowds, "signature"), "signature-members")
+    # Signatures of common passages alone are the most crowded.  Every set leaves out as many
+    # as it has spare groups; the least crowded one that similar sets share always stays in both.
+    by_crowd = Window.partitionBy("v").orderBy(F.desc("sets"), "signature")
+    crowded = materialize(
+        members.join(crowds, "signature")
+        .withColumn("place", F.row_number().over(by_crowd))
+        .where("place > spare")
+        .select("signature", "v", "sets"),
+        "signature-members",
+    )
     shares = crowded.groupBy("v").agg(F.sum("sets").alias("shares"))
     pivots = crowded.join(shares, "v").groupBy("signature").agg(F.max(F.struct("shares", "v"))["v"].alias("u"))
     around = materialize(crowded.select("signature", "v").join(pivots, "signature"), "signature-pivots")
