@@ -6,6 +6,11 @@ sink commits each micro-batch's files through its metadata log, so a reader
 of the landing folder sees committed batches only, and a query restarted
 from its checkpoint neither loses nor repeats a batch.  Lines are written
 as they arrive, duplicates included, each followed by a newline.
+
+Files are taken whatever their modification time: collectors may hold files
+back, and copies may keep old times.  Spark therefore remembers every file
+name of a feed in its checkpoint.  For a feed that runs for years, start a new
+input folder and checkpoint from time to time.
 """
 
 from __future__ import annotations
@@ -20,10 +25,16 @@ from pyspark.sql.types import StructType
 from campusflow.sources.tables import read_log
 
 
+#: Spark's default skips files a week older than the newest one seen.
+ANY_AGE = "36500d"
+
+
 def stream_text(spark: SparkSession, directory: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A stream of ``value`` lines from the text files arriving in ``directory``."""
     return (
-        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(directory)
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
+        .text(directory)
     )
 
 
@@ -34,6 +45,7 @@ def stream_table(
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(directory)
     )
 
