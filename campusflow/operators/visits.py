@@ -27,11 +27,12 @@ def paired_visit_hours(events: DataFrame) -> DataFrame:
     """(year, person_id, visits, hours, unpaired_events) from typed attendance events.
 
     ``hours`` is the total visit duration in seconds divided by 3600.
-    Events with a direction other than -1 or 1 are ignored.  A year appears
+    Events with a direction other than -1 or 1, or without a badge or time, are ignored.  A year appears
     for a badge when it holds a visit entry or an unpaired event.
     """
     moves = (
         events.where(F.col("direction").isin(ENTRY, EXIT))
+        .where(F.col("person_id").isNotNull() & F.col("ts").isNotNull())
         .select("person_id", "ts", "direction")
         .distinct()
         .withColumn("day", F.col("ts").cast("date"))
@@ -41,11 +42,12 @@ def paired_visit_hours(events: DataFrame) -> DataFrame:
         "*",
         F.lead("ts").over(in_day).alias("_next_ts"),
         F.lead("direction").over(in_day).alias("_next_dir"),
+        F.row_number().over(in_day).alias("_place"),
     )
 
     # First event of the next active day, for the last event of each day.
-    day_bounds = moves.groupBy("person_id", "day").agg(
-        F.min(F.struct("ts", "direction")).alias("_first")
+    day_bounds = with_next.where("_place = 1").select(
+        "person_id", "day", F.struct("ts", "direction").alias("_first")
     )
     across_days = Window.partitionBy("person_id").orderBy("day")
     next_day_first = day_bounds.select(

@@ -5,13 +5,15 @@ Badges, times and directions here are made up for the tests.
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 import random
 from collections import defaultdict
 
 from campusflow.operators.parsing import parse_attendance
 from campusflow.operators.visits import paired_visit_hours
-from helpers import log_table
+from helpers import data_dir, log_table
 
 
 def brute_force(events):
@@ -67,7 +69,7 @@ def test_hand_cases(spark):
     assert got == brute_force(events)
     assert got[(2020, 8)] == (1, 8.0, 0)
     assert (2021, 8) not in got
-    assert got[(2021, 9)] == (0, 0.0, 2) or got[(2021, 9)] == (1, 0.0, 0)
+    assert got[(2021, 9)] == (1, 0.0, 0)
     assert got[(2021, 10)] == (1, 1.0, 1)
 
 
@@ -80,3 +82,12 @@ def test_random_against_brute_force(spark):
         for _ in range(600)
     ]
     assert run(spark, events) == brute_force(events)
+
+
+def test_visits_read_the_log_once(spark):
+    log = spark.read.parquet(os.path.join(data_dir("sf0.01"), "attendance_log.parquet"))
+    visits = paired_visit_hours(parse_attendance(log))
+    visits.collect()
+    plan = visits._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
