@@ -17,6 +17,7 @@ from campusflow.operators.ordering import report_preview
 from campusflow.plans.batch_job import run_report
 from campusflow.sources.report_files import read_report
 from campusflow.streaming.landing import land_feeds
+from campusflow.workspace import path_exists
 
 ATTENDANCE_FEED = "attendance"
 PUBLICATION_FEED = "publication"
@@ -28,8 +29,13 @@ def run_pipeline(
     work_dir: str,
     preview_rows: int = 20,
 ) -> DataFrame:
-    """Land the ``attendance`` and ``publication`` feeds, report, preview; return the report."""
+    """Land the ``attendance`` and ``publication`` feeds, report, preview; return the report.
+
+    Fails before landing anything if ``work_dir`` exists.
+    """
     work_dir = work_dir.rstrip("/")
+    if path_exists(spark, work_dir):
+        raise FileExistsError(f"{work_dir} exists; every run needs a new work folder")
     landed = land_feeds(feeds, f"{work_dir}/landing", f"{work_dir}/checkpoints")
     output = f"{work_dir}/report"
     run_report(spark, [landed[ATTENDANCE_FEED], landed[PUBLICATION_FEED], output])

@@ -47,10 +47,25 @@ def shared_root(spark: SparkSession) -> str:
     fallback = f"{warehouse.rstrip('/')}/campusflow-work"
     if context is None:
         return fallback
+    on_one_host = context.master.startswith("local") and not context.master.startswith("local-cluster")
+    if not on_one_host and _filesystem(spark, fallback)[1].getScheme() == "file":
+        raise RuntimeError(
+            f"executors on other hosts cannot reach {fallback}: set spark.checkpoint.dir to a shared folder"
+        )
     context.setCheckpointDir(fallback)
     return context.getCheckpointDir().rstrip("/")
 
 
+def _filesystem(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place, files = _filesystem(spark, path)
+    return files.exists(place)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder path under :func:`shared_root`."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
