@@ -147,12 +147,12 @@ class ReportStore:
         )
 
     def quarantine(self) -> DataFrame:
-        """(log, line_id, line, reason) of every unreadable line applied so far."""
+        """(log, line_id, line, reason) of every unreadable line applied so far, each once."""
         parts = [
             self.classified(kind).where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
             for kind in CLASSIFIED_SCHEMAS
         ]
-        return parts[0].unionByName(parts[1])
+        return parts[0].unionByName(parts[1]).dropDuplicates(["log", "line_id"])
 
     def current_version(self) -> int:
         """The highest committed version (read once, then tracked by this writer)."""

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from collections import Counter
 
+import pytest
+
 from campusflow.plans.incremental import ReportStore
+from campusflow.plans.pipeline import run_pipeline
 from campusflow.plans.report import quarantined_report
 from campusflow.streaming.landing import land_feeds, land_lines, read_landed, stream_table, stream_text
 from campusflow.streaming.live_report import start_live_report
@@ -36,8 +40,6 @@ def stage(spark, lines, folder, files):
 
 def stop_after_first_batch(query, timeout_s: float = 60.0) -> None:
     """Stop a running query as soon as one micro-batch with input has completed."""
-    import time
-
     deadline = time.time() + timeout_s
     while time.time() < deadline:
         if any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
@@ -156,7 +158,7 @@ def test_failed_feed_is_reported_after_the_other_finishes(spark):
     assert landed == physical_lines(PUBLICATIONS)
 
 
-def test_two_checkpoints_feeding_one_store_keep_both_quarantines(spark):
+def test_two_checkpoints_feeding_one_store_quarantine_each_line_once(spark):
     root = scratch()
     a_src, p_src = os.path.join(root, "a"), os.path.join(root, "p")
     a_schema = stage(spark, ATTENDANCE, a_src, 1)
@@ -171,4 +173,40 @@ def test_two_checkpoints_feeding_one_store_keep_both_quarantines(spark):
         ).awaitTermination()
     expected = quarantined_report(log_table(spark, ATTENDANCE), log_table(spark, PUBLICATIONS))
     assert report_rows(store.report()) == report_rows(expected.report)
-    assert store.quarantine().count() == 2 * expected.quarantine.count()
+    assert store.quarantine().count() == expected.quarantine.count()
+
+
+def test_restarted_feed_takes_old_files_and_leaves_the_other_alone(spark):
+    root = scratch()
+    sources = {name: os.path.join(root, name) for name in ("doors", "papers")}
+    for name, folder in sources.items():
+        os.makedirs(folder)
+        write_file(folder, "first.log", f"{name} one")
+
+    def land(*names):
+        feeds = {name: stream_text(spark, sources[name]) for name in names}
+        return land_feeds(feeds, os.path.join(root, "landed"), os.path.join(root, "checkpoints"))
+
+    paths = land("doors", "papers")
+    write_file(sources["doors"], "held-back.log", "doors old", age_days=10)
+    write_file(sources["doors"], "next.log", "doors new")
+    land("doors")
+    assert sorted((r["feed"], r["value"]) for r in read_landed(spark, paths).collect()) == [
+        ("doors", "doors new"),
+        ("doors", "doors old"),
+        ("doors", "doors one"),
+        ("papers", "papers one"),
+    ]
+
+
+def write_file(folder: str, name: str, line: str, age_days: int = 0) -> None:
+    path = os.path.join(folder, name)
+    with open(path, "w") as out:
+        out.write(line + "\n")
+    then = time.time() - age_days * 86400
+    os.utime(path, (then, then))
+
+
+def test_pipeline_refuses_an_existing_work_folder(spark):
+    with pytest.raises(FileExistsError):
+        run_pipeline(spark, {}, scratch())
