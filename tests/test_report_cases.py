@@ -12,16 +12,10 @@ from py4j.protocol import Py4JJavaError
 from campusflow.plans.report import quarantined_report, yearly_report
 from helpers import log_table, report_rows
 
-A1 = "2020-04-29 08:00:00|North Campus|11111111|-1\n"
-A2 = "2020-04-29 13:00:00|North Campus|11111111|1\n"
-A3 = "2021-04-29 00:00:00|North Campus|11111111|-1\n"
-A4 = "2021-04-29 08:00:00|North Campus|11111111|1\n"
-A5 = "2021-04-30 03:00:00|East Campus|33355700|-1\n"
-A6 = "2021-04-30 23:00:00|East Campus|33355700|1\n"
-P1 = "2020-04-30 14:01:40|North Campus|22222222|3333333\n"
-P2 = "2020-05-30 14:01:40|North Campus|22222222|4444444\n"
-P3 = "2021-05-30 14:02:40|North Campus|11111111|5555555\n"
-P4 = "2020-05-30 14:02:40|North Campus|11111111|6666666\n"
+ENTRY_2022 = "2022-09-12 07:40:00|Harbour Lab|4180027|-1\n"
+EXIT_2022 = "2022-09-12 16:10:00|Harbour Lab|4180027|1\n"
+PAPER_2022 = "2022-10-02 18:30:00|Harbour Lab|4180027|710000077\n"
+ONE_VISIT = [ENTRY_2022, EXIT_2022]
 
 
 def run(spark, attendance, publications):
@@ -29,19 +23,32 @@ def run(spark, attendance, publications):
 
 
 def test_one_visit_one_publication(spark):
-    assert run(spark, [A1, A2], [P4]) == [(2020, "11111111", 1, 5)]
+    assert run(spark, ONE_VISIT, [PAPER_2022]) == [(2022, "4180027", 1, 9)]
 
 
 def test_exact_duplicates_count_once(spark):
-    assert run(spark, [A1, A2, A1, A2], [P4, P4]) == [(2020, "11111111", 1, 5)]
+    assert run(spark, ONE_VISIT * 2, [PAPER_2022] * 2) == [(2022, "4180027", 1, 9)]
 
 
 def test_two_years_all_join_outcomes(spark):
-    assert run(spark, [A1, A2, A3, A4, A5, A6], [P1, P2, P3]) == [
-        (2020, "11111111", 0, 5),
-        (2020, "22222222", 2, 0),
-        (2021, "11111111", 1, 8),
-        (2021, "33355700", 0, 20),
+    entry_at_midnight = "2023-02-06 00:15:00|Harbour Lab|4180027|-1\n"
+    attendance = [
+        "2023-10-19 20:45:00|Hill Library|5290016|1\n",
+        "2023-10-19 06:05:00|Hill Library|5290016|-1\n",
+        *ONE_VISIT,
+        entry_at_midnight,
+        "2023-02-06 11:30:00|Harbour Lab|4180027|1\n",
+    ]
+    publications = [
+        "2023-03-21 10:00:05|Harbour Lab|4180027|710000391\n",
+        "2022-11-03 09:20:00|Hill Library|6300442|710000118\n",
+        "2022-12-14 15:05:10|Hill Library|6300442|710000254\n",
+    ]
+    assert run(spark, attendance, publications) == [
+        (2022, "4180027", 0, 9),
+        (2022, "6300442", 2, 0),
+        (2023, "4180027", 1, 11),
+        (2023, "5290016", 0, 14),
     ]
 
 
@@ -96,7 +103,7 @@ def test_edge_cases(spark, attendance, publications, expected):
 
 def test_malformed_line_fails_the_job(spark):
     report = yearly_report(
-        log_table(spark, [A1, "2021-03-01 09:00:00|U|7|out"]), log_table(spark, [P4])
+        log_table(spark, [ENTRY_2022, "2021-03-01 09:00:00|U|7|out"]), log_table(spark, [PAPER_2022])
     )
     with pytest.raises((PySparkException, Py4JJavaError)) as failure:
         report.collect()
@@ -104,16 +111,16 @@ def test_malformed_line_fails_the_job(spark):
 
 
 def test_malformed_line_fails_even_when_counting(spark):
-    report = yearly_report(log_table(spark, [A1, A2]), log_table(spark, ["", P4]))
+    report = yearly_report(log_table(spark, ONE_VISIT), log_table(spark, ["", PAPER_2022]))
     with pytest.raises((PySparkException, Py4JJavaError)):
         report.count()
 
 
 def test_quarantine_sets_bad_lines_aside(spark):
-    attendance = log_table(spark, [A1, A2, "2021-03-01 09:00:00|U|7|out", "never|U|7|1"])
-    publications = log_table(spark, [P4, "2020-05-30 14:02:40|U|7"], start_id=100)
+    attendance = log_table(spark, [*ONE_VISIT, "2021-03-01 09:00:00|U|7|out", "never|U|7|1"])
+    publications = log_table(spark, [PAPER_2022, "2022-10-02 18:30:00|U|7"], start_id=100)
     result = quarantined_report(attendance, publications)
-    assert report_rows(result.report) == [(2020, "11111111", 1, 5)]
+    assert report_rows(result.report) == [(2022, "4180027", 1, 9)]
     quarantine = sorted((r["log"], r["line_id"], r["reason"]) for r in result.quarantine.collect())
     assert quarantine == [
         ("attendance", 2, "direction"),
