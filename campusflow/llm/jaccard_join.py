@@ -12,17 +12,21 @@ partner in the next band sends that band's signatures too.
 Equal sets are merged first.  For each shared signature, all sets are then
 compared with one pivot, the set that shares most.  Pairs that these links do
 not connect are compared too unless their distances to the pivot already
-rule out a link.  Counts of n-grams per hash cell bound what two sets can have
-in common, so only the texts of likely pairs are read again.
+rule out a link.  N-grams that no other of these sets has rule out most of
+them beforehand: variants of one text with many changes of their own would
+otherwise be compared with each other.  The others get a second pivot, the set
+with the fewest n-grams of its own.  Counts of n-grams per hash cell bound
+what two sets can have in common, so only the texts of likely pairs are read
+again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
@@ -113,27 +117,31 @@ def _cell_counts(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((mix(shingles) >> np.uint64(40)).astype(np.int64) % CELLS, minlength=CELLS).astype(np.int32)
 
 
-def _chunk_signatures(texts: list[bytes], words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct signatures of a chunk; flag 1 marks those of several different sets."""
-    sets = {_set_name(s): s for s in shingle_sets(texts, words)}
-    keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *[np.unique(signatures(s, percent)) for s in sets.values()]]))
+def _chunk_keys(sets: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of a chunk's sets; flag 1 marks those that several sets have."""
+    keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, sets)]))
     if not len(keys):
         return keys, keys
     begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return keys[begin], (np.diff(np.append(begin, len(keys))) > 1).astype(np.uint64)
 
 
-def find_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document its set's size and name, and, if it shares signatures, those and its cell counts."""
-    count = partitions(docs.sparkSession)
-    chunks = docs.select(
+def _in_chunks(docs: DataFrame, count: int) -> GroupedData:
+    return docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce("text", F.lit("")).alias("text"),
         chunk_of("doc_id", count).alias("chunk"),
     ).groupBy("chunk")
 
+
+def find_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per document its set's size and name, and, if it shares signatures, those and its cell counts."""
+    count = partitions(docs.sparkSession)
+    chunks = _in_chunks(docs, count)
+
     def send(key: tuple, chunk: pd.DataFrame) -> pd.DataFrame:
-        return sent_keys(int(key[0]), *_chunk_signatures(_encoded(chunk), words, percent), count)
+        different = {_set_name(s): s for s in shingle_sets(_encoded(chunk), words)}
+        return sent_keys(int(key[0]), *_chunk_keys(signatures(s, percent) for s in different.values()), count)
 
     shared = find_shared(chunks.applyInPandas(send, KEYS), lambda sent, some, every: (sent > 1) | (some > 0))
 
@@ -176,6 +184,36 @@ def _bounded(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of the documents in ``ids``, a written table of distinct doc_ids."""
+    few = ids.count() <= BROADCAST_IDS
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+    return texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
+def _common_grams(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """(v, size, common): how many n-grams a document of ``ids`` has, and how many of them others of ``ids`` have too."""
+    count = partitions(docs.sparkSession)
+    chunks = _in_chunks(_texts_of(ids, docs), count)
+
+    def keys_of(chunk: pd.DataFrame) -> Iterator[np.ndarray]:
+        return (s >> np.uint64(64 - KEY_BITS) for s in shingle_sets(_encoded(chunk), words))
+
+    def send(key: tuple, chunk: pd.DataFrame) -> pd.DataFrame:
+        return sent_keys(int(key[0]), *_chunk_keys(keys_of(chunk)), count)
+
+    shared = find_shared(chunks.applyInPandas(send, KEYS), lambda sent, some, every: (sent > 1) | (some > 0))
+
+    def describe(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        keys = joined_keys(zip(found["bucket"], found["keys"]))
+        rows = [(v, len(own), int(is_member(own, keys).sum())) for v, own in zip(chunk["doc_id"], keys_of(chunk))]
+        return pd.DataFrame(rows, columns=["v", "size", "common"])
+
+    counted = chunks.cogroup(shared.groupBy("chunk")).applyInPandas(describe, "v long, size long, common long")
+    # Rows that share an id count as the one with most in common.
+    return counted.groupBy("v").agg(F.min("size").alias("size"), F.max("common").alias("common"))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (u, v) that link, with their exact distance."""
 
@@ -185,10 +223,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": found})
 
     ids = materialize(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidate-ids")
-    few = ids.count() <= BROADCAST_IDS
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    chosen = texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
-    sets = materialize(chosen.mapInPandas(read, "doc_id long, shingles array<long>"), "candidate-sets")
+    sets = materialize(_texts_of(ids, docs).mapInPandas(read, "doc_id long, shingles array<long>"), "candidate-sets")
     u, v = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"{n}_set")) for n in "uv")
     common = F.size(F.array_intersect("u_set", "v_set"))
     counted = pairs.join(v, "v").join(u, "u").select(
@@ -229,22 +264,85 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
         .select("signature", "v", "least", "distance", F.coalesce("component", "v").alias("component")),
         "signature-distances",
     )
-    loose = apart.where("distance is null").select(
-        "signature", F.col("v").alias("w"), F.col("least").alias("w_least"), F.col("component").alias("w_component")
-    )
-    most = (100 - percent) / 100 + 1e-9
-    pairs = (
-        loose.join(apart, "signature")
-        .where("component <> w_component and (distance is not null or v < w)")
-        .where(F.col("w_least") - F.coalesce("distance", F.lit(1.0)) <= most)
-        .select(F.least("v", "w").alias("u"), F.greatest("v", "w").alias("v"))
+    open_members = _open_members(apart, docs, words, percent)
+    hubs = open_members.groupBy("signature").agg(F.max(F.struct(2 * F.col("common") - F.col("size"), "v"))["v"].alias("hub"))
+    to_hub = (
+        open_members.where("distance is null")
+        .join(hubs, "signature")
+        .where("v <> hub")
+        .select(F.least("v", "hub").alias("u"), F.greatest("v", "hub").alias("v"))
         .distinct()
     )
+    likely = materialize(_bounded(to_hub, sets, percent).where("possible").select("u", "v"), "hub-pairs")
+    links = first.select("u", "v").unionByName(_linked(likely, docs, words, percent).select("u", "v"))
+    links = materialize(links, "hub-links")
+    found = connected_components(links)
+
+    pairs = _pairs_across(open_members, found, percent)
     likely = materialize(_bounded(pairs, sets, percent).where("possible").select("u", "v"), "other-pairs")
     if likely.isEmpty():
         return found
-    others = _linked(likely, docs, words, percent).select("u", "v")
-    return connected_components(first.select("u", "v").unionByName(others))
+    return connected_components(links.unionByName(_linked(likely, docs, words, percent).select("u", "v")))
+
+
+def _open_members(apart: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Members of signatures in several components, without those whose own n-grams rule out any link."""
+    unsettled = (
+        apart.groupBy("signature")
+        .agg(F.min("component").alias("a"), F.max("component").alias("b"))
+        .where("a <> b")
+        .select("signature")
+    )
+    members = apart.join(unsettled, "signature")
+    # The second pass no longer counts n-grams that only sets ruled out in the first one share.
+    for _ in range(2):
+        members = _linkable(members.select("signature", "v", "least", "distance"), docs, words, percent)
+    return members
+
+
+def _linkable(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``members`` that have enough n-grams in common with others to link, with those counts."""
+    ids = materialize(members.select(F.col("v").alias("doc_id")).distinct(), "open-ids")
+    counted = materialize(members.join(_common_grams(ids, docs, words), "v"), "open-members")
+    # The best partner a set can have holds all its common n-grams, and is as small as any here.
+    smallest = counted.groupBy("signature").agg(F.min("size").alias("smallest"))
+    union = F.col("size") + F.greatest(F.col("smallest") - F.col("common"), F.lit(0))
+    return materialize(
+        counted.join(smallest, "signature").where(100 * F.col("common") >= percent * union).drop("smallest"), "linkable-members"
+    )
+
+
+def _pairs_across(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of one signature and different components that may link.
+
+    One of the two lies outside the signature's largest component, so only
+    the members outside are compared with the others.
+    """
+    named = members.join(components.withColumnRenamed("node", "v"), "v", "left").withColumn(
+        "component", F.coalesce("component", "v")
+    )
+    largest = (
+        named.groupBy("signature", "component")
+        .agg(F.count(F.lit(1)).alias("members"))
+        .groupBy("signature")
+        .agg(F.max(F.struct("members", "component"))["component"].alias("largest"))
+    )
+    named = materialize(
+        named.join(largest, "signature").withColumn("outside", F.col("component") != F.col("largest")).drop("largest"),
+        "members-by-component",
+    )
+    outside = named.where("outside").select(
+        "signature", *[F.col(name).alias(f"w_{name}") for name in ("component", "least", "size", "common")], F.col("v").alias("w")
+    )
+    in_common = F.least("common", "w_common")
+    return (
+        outside.join(named, "signature")
+        .where("component <> w_component and (not outside or v < w)")
+        .where(F.col("w_least") - F.coalesce("distance", F.lit(1.0)) <= (100 - percent) / 100 + 1e-9)
+        .where(100 * in_common >= percent * (F.col("size") + F.col("w_size") - in_common))
+        .select(F.least("v", "w").alias("u"), F.greatest("v", "w").alias("v"))
+        .distinct()
+    )
 
 
 def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
