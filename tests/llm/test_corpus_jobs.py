@@ -74,22 +74,43 @@ def test_repeated_passages_match_a_window_scan(docs):
         assert (got[doc_id]["text"], got[doc_id]["n_removed"]) == (kept, len(gone)), doc_id
 
 
-@pytest.mark.parametrize("words,percent", [(4, 85), (5, 80)])
-def test_similar_documents_match_all_pairs(docs, words, percent):
+def groups_by_all_pairs(texts: list[tuple[int, str | None]], words: int, percent: int) -> dict[int, tuple[int, int]]:
+    """doc_id -> (n-grams, smallest id reachable over links), by comparing every pair."""
     sets = {}
-    for doc_id, text in corpus():
+    for doc_id, text in texts:
         w = [x.lower() for x in words_of(text)]
         sets[doc_id] = {tuple(w[i : i + words]) for i in range(len(w) - words + 1)} or ({tuple(w)} if w else set())
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    links = [
+        (a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
+    group, before = {i: i for i in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+@pytest.mark.parametrize("words,percent", [(4, 85), (5, 80)])
+def test_similar_documents_match_all_pairs(docs, words, percent):
     got = by_id(group_similar(docs, words, percent))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {
-        i: (len(sets[i]), group[i]) for i in sets
-    }
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == groups_by_all_pairs(corpus(), words, percent)
+
+
+def test_many_variants_of_one_text_match_all_pairs(spark):
+    rng = random.Random(5)
+    versions = [prose(8, 150).split()]
+    for _ in range(250):
+        # Some change the first text, some another version, by one to nine words.
+        version = list(versions[0] if rng.random() < 0.7 else rng.choice(versions))
+        for place in rng.sample(range(150), rng.randrange(1, 10)):
+            version[place] = f"new{rng.randrange(10_000)}"
+        versions.append(version)
+    texts = [(i, " ".join(v)) for i, v in enumerate(rng.sample(versions, len(versions)))]
+    got = by_id(group_similar(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85))
+    expected = groups_by_all_pairs(texts, 4, 85)
+    assert len({group for _, group in expected.values()}) > 20
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == expected
 
 
 def test_one_document_stays_per_group(docs):
