@@ -38,6 +38,7 @@ WORDS = 5
 PERCENT = 80
 CELLS = 128
 BROADCAST_IDS = 1_000_000
+LOWEST = 32
 SETS = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>, cells array<int>, spare int"
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -316,7 +317,10 @@ def _pairs_across(members: DataFrame, components: DataFrame, percent: int) -> Da
     """Pairs (u, v) of one signature and different components that may link.
 
     One of the two lies outside the signature's largest component, so only
-    the members outside are compared with the others.
+    the members outside are compared with the others.  Whatever rules a pair
+    out under one signature holds under all, so it needs to come up under one
+    only: a pair is left out where the lowest signatures of both name an
+    earlier one that they share.
     """
     named = members.join(components.withColumnRenamed("node", "v"), "v", "left").withColumn(
         "component", F.coalesce("component", "v")
@@ -327,19 +331,27 @@ def _pairs_across(members: DataFrame, components: DataFrame, percent: int) -> Da
         .groupBy("signature")
         .agg(F.max(F.struct("members", "component"))["component"].alias("largest"))
     )
+    lowest = members.groupBy("v").agg(F.slice(F.sort_array(F.collect_set("signature")), 1, LOWEST).alias("lowest"))
     named = materialize(
-        named.join(largest, "signature").withColumn("outside", F.col("component") != F.col("largest")).drop("largest"),
+        named.join(largest, "signature")
+        .join(lowest, "v")
+        .withColumn("outside", F.col("component") != F.col("largest"))
+        .drop("largest"),
         "members-by-component",
     )
     outside = named.where("outside").select(
-        "signature", *[F.col(name).alias(f"w_{name}") for name in ("component", "least", "size", "common")], F.col("v").alias("w")
+        "signature",
+        *[F.col(name).alias(f"w_{name}") for name in ("component", "least", "size", "common", "lowest")],
+        F.col("v").alias("w"),
     )
     in_common = F.least("common", "w_common")
+    earliest = F.array_min(F.array_intersect("lowest", "w_lowest"))
     return (
         outside.join(named, "signature")
         .where("component <> w_component and (not outside or v < w)")
         .where(F.col("w_least") - F.coalesce("distance", F.lit(1.0)) <= (100 - percent) / 100 + 1e-9)
         .where(100 * in_common >= percent * (F.col("size") + F.col("w_size") - in_common))
+        .where(F.coalesce(earliest, "signature") >= F.col("signature"))
         .select(F.least("v", "w").alias("u"), F.greatest("v", "w").alias("v"))
         .distinct()
     )
