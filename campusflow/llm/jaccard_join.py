@@ -17,7 +17,8 @@ them beforehand: variants of one text with many changes of their own would
 otherwise be compared with each other.  The others get a second pivot, the set
 with the fewest n-grams of its own.  Counts of n-grams per hash cell bound
 what two sets can have in common, so only the texts of likely pairs are read
-again.
+again.  Bitmaps of those texts' n-grams give a closer bound, and only pairs
+that pass it send their whole sets to one place.
 """
 
 from __future__ import annotations
@@ -215,20 +216,55 @@ def _common_grams(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     return counted.groupBy("v").agg(F.min("size").alias("size"), F.max("common").alias("common"))
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """One bit per hash cell that holds an n-gram, with 4 to 8 cells for each n-gram."""
+    cells = 8 << max(0, len(shingles).bit_length() - 1)
+    bits = np.zeros(cells, bool)
+    bits[(mix(shingles) >> np.uint64(20)) % np.uint64(cells)] = True
+    return np.packbits(bits).tobytes()
+
+
+def _most_common(u: bytes, u_size: int, v: bytes, v_size: int) -> int:
+    """How many n-grams two sets of these bitmaps can have in common at most."""
+    a, b = sorted((np.frombuffer(u, np.uint8), np.frombuffer(v, np.uint8)), key=len)
+    sizes = (u_size, v_size) if len(u) <= len(v) else (v_size, u_size)
+    b = np.bitwise_or.reduce(b.reshape(-1, len(a)), axis=0)
+    # N-grams beyond the first of each cell may all be common ones.
+    hidden = min(size - int(np.bitwise_count(bits).sum()) for size, bits in zip(sizes, (a, b)))
+    return int(np.bitwise_count(a & b).sum()) + hidden
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (u, v) that link, with their exact distance."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(_encoded(batch), words)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": found})
+            found = list(shingle_sets(_encoded(batch), words))
+            yield pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"],
+                    "shingles": [s.view(np.int64) for s in found],
+                    "size": [len(s) for s in found],
+                    "bits": [_bitmap(s) for s in found],
+                }
+            )
+
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            most = np.array([_most_common(*row) for row in zip(*(batch[c] for c in ("u_bits", "u_size", "v_bits", "v_size")))])
+            yield batch.loc[100 * most >= percent * (batch["u_size"] + batch["v_size"] - most), ["u", "v"]]
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
     ids = materialize(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidate-ids")
-    sets = materialize(_texts_of(ids, docs).mapInPandas(read, "doc_id long, shingles array<long>"), "candidate-sets")
-    u, v = (sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"{n}_set")) for n in "uv")
-    common = F.size(F.array_intersect("u_set", "v_set"))
-    counted = pairs.join(v, "v").join(u, "u").select(
-        "u", "v", common.alias("common"), (F.size("u_set") + F.size("v_set")).alias("both")
+    columns = "doc_id long, shingles array<long>, size long, bits binary"
+    sets = materialize(_texts_of(ids, docs).mapInPandas(read, columns), "candidate-sets")
+    marked = pairs.join(side("v", "size", "bits"), "v").join(side("u", "size", "bits"), "u")
+    pairs = materialize(marked.mapInPandas(likely, "u long, v long").distinct(), "likely-pairs")
+    common = F.size(F.array_intersect("u_shingles", "v_shingles"))
+    counted = pairs.join(side("v", "shingles"), "v").join(side("u", "shingles"), "u").select(
+        "u", "v", common.alias("common"), (F.size("u_shingles") + F.size("v_shingles")).alias("both")
     )
     union = F.col("both") - F.col("common")
     return counted.where(100 * F.col("common") >= percent * union).select(
@@ -254,7 +290,7 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
     pivots = crowded.join(shares, "v").groupBy("signature").agg(F.max(F.struct("shares", "v"))["v"].alias("u"))
     around = materialize(crowded.select("signature", "v").join(pivots, "signature"), "signature-pivots")
     near = materialize(_bounded(around.where("u <> v").select("u", "v").distinct(), sets, percent), "pivot-bounds")
-    first = materialize(_linked(near.where("possible").select("u", "v"), docs, words, percent), "pivot-links")
+    first = materialize(_pivot_links(near, docs, words, percent), "pivot-links")
     found = connected_components(first.select("u", "v"))
 
     # Members that their pivot does not reach may still have links of their own.
@@ -286,6 +322,25 @@ def _linked_sets(sets: DataFrame, docs: DataFrame, words: int, percent: int) ->
     return connected_components(links.unionByName(_linked(likely, docs, words, percent).select("u", "v")))
 
 
+def _pivot_links(near: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Possible pairs (u, v) of ``near`` that link or lie in one component, with an upper bound of their distance.
+
+    A long text shares signatures with many pivots.  It is compared with its
+    nearest one first, then only with those in other components.
+    """
+    possible = near.where("possible").select("u", "v", "least")
+    nearest = possible.groupBy("v").agg(F.min(F.struct("least", "u"))["u"].alias("u"))
+    close = materialize(_linked(materialize(nearest, "nearest-pivots"), docs, words, percent), "nearest-links")
+    found = connected_components(close.select("u", "v"))
+    others = possible.join(nearest, ["u", "v"], "left_anti")
+    for side in "uv":
+        others = others.join(found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in")), side, "left")
+    others = materialize(others.withColumn("together", F.coalesce(F.col("u_in") == F.col("v_in"), F.lit(False))), "other-pivots")
+    joined = others.where("together").select("u", "v", F.lit(1.0).alias("distance"))
+    far = _linked(others.where("not together").select("u", "v"), docs, words, percent)
+    return close.unionByName(joined).unionByName(far)
+
+
 def _open_members(apart: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Members of signatures in several components, without those whose own n-grams rule out any link."""
     unsettled = (
