@@ -246,6 +246,27 @@ GROUP BY year, person_id
 HAVING sum(visits) > 0 OR sum(events) - sum(visits) - sum(paired_exits) > 0
 """
 
+VISITS_BY_ORGANIZATION_SQL = CLASSIFIED_LINES + r"""
+, named AS (
+    SELECT person_id, ts, direction,
+           lower(regexp_replace(organization, '^[\p{Z}\x09-\x0D\x{85}]+|[\p{Z}\x09-\x0D\x{85}]+$', '', 'g')) AS name
+    FROM attendance_events WHERE direction IN (-1, 1)
+), moves AS (
+    SELECT person_id, ts, direction, coalesce(min(name) FILTER (WHERE name <> ''), '') AS organization
+    FROM named GROUP BY ALL
+), ordered_moves AS (
+    SELECT *,
+        lead(ts) OVER (PARTITION BY person_id ORDER BY ts, direction) AS next_ts,
+        lead(direction) OVER (PARTITION BY person_id ORDER BY ts, direction) AS next_dir
+    FROM moves
+)
+SELECT CAST(year(ts) AS INTEGER) AS year, organization, count(*) AS visits,
+       CAST(sum(date_diff('second', ts, next_ts)) AS DOUBLE) / 3600.0 AS hours
+FROM ordered_moves
+WHERE direction = -1 AND next_dir = 1
+GROUP BY ALL
+"""
+
 PEOPLE_PER_YEAR_SQL = CLASSIFIED_LINES + """
 SELECT year, count(DISTINCT person_id) AS people FROM attendance_fact_rows GROUP BY year
 """

@@ -16,7 +16,7 @@ by the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ENTRY = -1
@@ -35,38 +35,10 @@ def paired_visit_hours(events: DataFrame) -> DataFrame:
         .where(F.col("person_id").isNotNull() & F.col("ts").isNotNull())
         .select("person_id", "ts", "direction")
         .distinct()
-        .withColumn("day", F.col("ts").cast("date"))
-    )
-    in_day = Window.partitionBy("person_id", "day").orderBy("ts", "direction")
-    with_next = moves.select(
-        "*",
-        F.lead("ts").over(in_day).alias("_next_ts"),
-        F.lead("direction").over(in_day).alias("_next_dir"),
-        F.row_number().over(in_day).alias("_place"),
-    )
-
-    # First event of the next active day, for the last event of each day.
-    day_bounds = with_next.where("_place = 1").select(
-        "person_id", "day", F.struct("ts", "direction").alias("_first")
-    )
-    across_days = Window.partitionBy("person_id").orderBy("day")
-    next_day_first = day_bounds.select(
-        "person_id",
-        "day",
-        F.lead("_first").over(across_days).alias("_following"),
-    )
-    linked = with_next.join(next_day_first, ["person_id", "day"], "left").select(
-        "person_id",
-        "ts",
-        "direction",
-        F.coalesce(F.col("_next_ts"), F.col("_following.ts")).alias("next_ts"),
-        F.when(F.col("_next_ts").isNotNull(), F.col("_next_dir"))
-        .otherwise(F.col("_following.direction"))
-        .alias("next_dir"),
     )
+    linked = _with_next_event(moves)
 
-    # An event with nothing after it has a null next direction: not a visit.
-    is_visit = F.coalesce((F.col("direction") == ENTRY) & (F.col("next_dir") == EXIT), F.lit(False))
+    is_visit = _is_visit()
     seconds = F.when(is_visit, F.timestamp_diff("SECOND", F.col("ts"), F.col("next_ts")))
     # Each event counts in its own year; a visit also credits its exit's year
     # with one paired exit, so that exit is not counted as unpaired there.
@@ -109,3 +81,70 @@ def paired_visit_hours(events: DataFrame) -> DataFrame:
         (F.col("_seconds") / F.lit(3600.0)).alias("hours"),
         unpaired.cast("long").alias("unpaired_events"),
     )
+
+
+def _with_next_event(moves: DataFrame) -> DataFrame:
+    """``moves`` with time and direction of the badge's next event, ``next_ts`` and ``next_dir``.
+
+    ``moves`` has one row per badge, time and direction; its other columns stay.
+    """
+    in_day = Window.partitionBy("person_id", "day").orderBy("ts", "direction")
+    with_next = moves.withColumn("day", F.col("ts").cast("date")).select(
+        "*",
+        F.lead("ts").over(in_day).alias("_next_ts"),
+        F.lead("direction").over(in_day).alias("_next_dir"),
+        F.row_number().over(in_day).alias("_place"),
+    )
+
+    # First event of the next active day, for the last event of each day.
+    day_bounds = with_next.where("_place = 1").select(
+        "person_id", "day", F.struct("ts", "direction").alias("_first")
+    )
+    across_days = Window.partitionBy("person_id").orderBy("day")
+    next_day_first = day_bounds.select(
+        "person_id",
+        "day",
+        F.lead("_first").over(across_days).alias("_following"),
+    )
+    return with_next.join(next_day_first, ["person_id", "day"], "left").select(
+        *moves.columns,
+        F.coalesce(F.col("_next_ts"), F.col("_following.ts")).alias("next_ts"),
+        F.when(F.col("_next_ts").isNotNull(), F.col("_next_dir"))
+        .otherwise(F.col("_following.direction"))
+        .alias("next_dir"),
+    )
+
+
+def _is_visit() -> Column:
+    """Whether an event is an entry directly followed by an exit; never null."""
+    return F.coalesce((F.col("direction") == ENTRY) & (F.col("next_dir") == EXIT), F.lit(False))
+
+
+def normalized_name(name: Column) -> Column:
+    """``name`` in lower case without Unicode white space at its ends; null becomes empty."""
+    return F.lower(F.regexp_replace(F.coalesce(name, F.lit("")), r"(?U)^\s+|\s+\z", ""))
+
+
+def visits_per_organization(events: DataFrame) -> DataFrame:
+    """(year, organization, visits, hours): time on site by the year and organisation of the entry.
+
+    Names that differ in case or padding are one organisation.  Where copies
+    of an entry name several, the first non-empty one in code point order
+    counts; entries without a name form a group with the empty text.
+    """
+    moves = (
+        events.where(F.col("direction").isin(ENTRY, EXIT))
+        .where(F.col("person_id").isNotNull() & F.col("ts").isNotNull())
+        .select("person_id", "ts", "direction", F.nullif(normalized_name(F.col("organization")), F.lit("")).alias("name"))
+        .groupBy("person_id", "ts", "direction")
+        .agg(F.coalesce(F.min("name"), F.lit("")).alias("organization"))
+    )
+    return (
+        _with_next_event(moves)
+        .where(_is_visit())
+        .groupBy(F.year("ts").alias("year"), "organization")
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            (F.sum(F.timestamp_diff("SECOND", F.col("ts"), F.col("next_ts"))) / F.lit(3600.0)).alias("hours"),
+        )
+    )

@@ -192,6 +192,11 @@ def paired_visit_hours(spark: SparkSession, folder: str) -> DataFrame:
     return visits.paired_visit_hours(_attendance_moves(spark, folder))
 
 
+def visits_per_organization(spark: SparkSession, folder: str) -> DataFrame:
+    """(year, organization, visits, hours): real time on site per organisation."""
+    return visits.visits_per_organization(_attendance_events(spark, folder))
+
+
 def approx_active_people(spark: SparkSession, folder: str) -> DataFrame:
     """(year, people): estimated distinct badges on site per year."""
     return sketches.approx_active_people(facts.attendance_facts(_attendance_moves(spark, folder)))

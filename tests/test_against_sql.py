@@ -37,6 +37,7 @@ CASES = [
     (J.roster_duplicates, R.REPEATED_ROSTER_LISTINGS_SQL),
     (J.landing_delays, R.LANDING_DELAY_HISTOGRAM_SQL),
     (J.paired_visit_hours, R.PAIRED_VISITS_SQL),
+    (J.visits_per_organization, R.VISITS_BY_ORGANIZATION_SQL),
     (J.approx_active_people, R.PEOPLE_PER_YEAR_SQL),
     (J.approx_distinct_publications, R.PUBLICATION_IDS_PER_YEAR_SQL),
 ]

@@ -12,7 +12,7 @@ import random
 from collections import defaultdict
 
 from campusflow.operators.parsing import parse_attendance
-from campusflow.operators.visits import paired_visit_hours
+from campusflow.operators.visits import paired_visit_hours, visits_per_organization
 from helpers import data_dir, log_table
 
 
@@ -91,3 +91,18 @@ def test_visits_read_the_log_once(spark):
     plan = visits._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+def test_organizations_are_grouped_by_normalized_name(spark):
+    lines = [
+        "2023-12-31 22:00:00| North Lab |5|-1",
+        "2024-01-01 01:00:00|South Lab|5|1",
+        "2023-03-01 08:00:00|NORTH LAB|6|-1",
+        "2023-03-01 08:00:00|Zoo|6|-1",
+        "2023-03-01 08:30:00||6|1",
+        "2023-03-02 08:00:00|\u3000|6|-1",
+        "2023-03-02 09:00:00|Zoo|6|1",
+        "2023-03-03 09:00:00|Zoo|6|-1",
+    ]
+    rows = visits_per_organization(parse_attendance(log_table(spark, lines))).collect()
+    assert sorted(map(tuple, rows)) == [(2023, "", 1, 1.0), (2023, "north lab", 2, 3.5)]
