@@ -127,15 +127,16 @@ def find_spans(text: Column, kind: Kind) -> Column:
     return F.when(kind.may_hold(text), let(_pieces(text, kind), located)).otherwise(F.array().cast(SPANS))
 
 
-def redact_kind(text: Column, kind: Kind) -> Column:
-    """``text`` with every accepted match replaced by the kind's name in angle brackets."""
+def redact_kind(text: Column, kind: Kind, mark: str | None = None) -> Column:
+    """``text`` with every accepted match replaced by ``mark``, or else the kind's name in angle brackets."""
+    mark = mark or f"<{kind.name.upper()}>"
     return F.when(
         kind.may_hold(text),
         F.array_join(
             F.transform(
                 _pieces(text, kind),
                 lambda p: F.concat(
-                    p["before"], F.when(p["hit"], f"<{kind.name.upper()}>").otherwise(F.coalesce(p["value"], F.lit("")))
+                    p["before"], F.when(p["hit"], mark).otherwise(F.coalesce(p["value"], F.lit("")))
                 ),
             ),
             "",

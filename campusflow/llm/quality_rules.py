@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm import text_columns as tc
+from campusflow.llm.pii import BASE_KINDS, LONG_STRING, Kind, redact_kind
 
 SAMPLE_ROWS = 500
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 SYMBOLS = "#*$%&|<>"
-LETTERS_AND_SPACE = r"\p{L}\p{M}\x20\x09-\x0D"
+SPACE = r"\x20\x09-\x0D"
+LETTERS_AND_SPACE = rf"\p{{L}}\p{{M}}{SPACE}"
+LONG_CODE = Kind("code", LONG_STRING, lambda t: t.rlike(LONG_STRING), lambda before, value: value.rlike("[0-9]"))
 
 
 @dataclass(frozen=True)
@@ -36,12 +39,33 @@ def _more_than(percent: int, part: Column, whole: Column) -> Column:
     return 100 * part > percent * whole
 
 
+def _few_letters(d: Column) -> Column:
+    """Whether letters are the smaller part of a text.
+
+    Personal data and long codes count as one character each: a short
+    sentence around a card number or token is prose all the same.
+    """
+
+    def lacks_letters(text: Column, chars: Column) -> Column:
+        return _more_than(50, tc.count_other_chars(text, LETTERS_AND_SPACE), chars)
+
+    def shorten(text: Column, kind: Kind) -> Column:
+        return tc.let(text, lambda t: redact_kind(t, kind, "#"))
+
+    short = reduce(shorten, (*BASE_KINDS, LONG_CODE), d["text"])
+    # Few texts lack letters at first sight, so only those are searched for such data.
+    return F.when(
+        lacks_letters(d["text"], d["word_chars"]),
+        tc.let(short, lambda t: lacks_letters(t, tc.count_other_chars(t, SPACE))),
+    ).otherwise(F.lit(False))
+
+
 RULES = (
     Rule("few_words", lambda d: d["n_words"] < LEAST_WORDS),
     Rule("symbols", lambda d: _more_than(10, tc.count_chars(d["text"], SYMBOLS), d["n_words"])),
     Rule("exclamations", lambda d: _more_than(30, tc.count_chars(d["text"], "!?"), d["n_words"])),
     Rule("shouting", lambda d: _more_than(50, tc.count_chars(d["text"], r"\p{Lu}"), d["word_chars"])),
-    Rule("few_letters", lambda d: _more_than(50, tc.count_other_chars(d["text"], LETTERS_AND_SPACE), d["word_chars"])),
+    Rule("few_letters", _few_letters),
     Rule("long_words", lambda d: d["word_chars"] > 15 * d["n_words"]),
     Rule(
         "duplicate_lines",

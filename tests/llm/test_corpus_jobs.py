@@ -132,6 +132,23 @@ def test_rule_statistics_match_plain_counts(docs):
     assert kept == {i for i, r in got.items() if r["kept"]} and 5 in kept
 
 
+def test_short_prose_with_personal_data_is_kept(spark):
+    # Every address, number and token here is made up for the test.
+    token = 'token = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432"'
+    prose_texts = [
+        f"Please pay with 4111111111111111 and then send {token} to me.",
+        "From 10.0.0.255 or +1 (555) 010-0199 he paid 4111 1111 1111 1111 at the old inn.",
+        f"Order 1234567890123456 and 6543210987654321 went to {token} on the way.",
+    ]
+    junk = ["12 34 56 78 90 " * 3 + "sum", "4111111111111111 " * 12, "=== --- 1.5 ::: " * 4 + token, "-" * 40 + " a1 b2 .. .. 3 4 5 6 7"]
+    rows = list(enumerate([*prose_texts, *junk]))
+    got = by_id(rule_report(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i]["rejected_by"] for i, _ in rows if i < 3] == [None] * 3
+    assert all(got[i]["rejected_by"] for i, _ in rows if i >= 3)
+    kept = keep_good(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 2}
+
+
 def test_duplicate_lines_and_symbols(spark):
     text = "a b\n\n\nc # d\na b\n  \na b\n| $"
     row = rule_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
