@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.tables import literal_table, materialize
-from campusflow.llm.text_columns import word_count
+from campusflow.llm.text_columns import WORD, word_count
 
 LEVEL_BITS = 12
 LEVELS = 4
@@ -89,6 +89,33 @@ def _thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[str
     return {}
 
 
+def _measures(seed: int) -> list[Column]:
+    """A document's source and fixed hash."""
+    mask = (1 << (LEVEL_BITS * LEVELS)) - 1
+    return [
+        F.col("source").cast("string").alias("source"),
+        F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit(mask)).alias("hash"),
+    ]
+
+
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
+    return materialize(docs.select("doc_id", word_count(F.col("text")).alias("size"), *_measures(seed)), "mix-sizes")
+
+
+def _plan(sized: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """Per source its size and target, how often all its documents are taken, and the threshold for once more."""
+    sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    targets = target_sizes(list(sizes.items()), weights, share, most)
+    whole = {s: int(targets[s] // sizes[s]) if sizes[s] else 0 for s in sizes}
+    budgets = {s: targets[s] - whole[s] * sizes[s] for s in sizes}
+    cut = _thresholds(sized, {s: b for s, b in budgets.items() if b > 0})
+    return literal_table(
+        sized.sparkSession,
+        [(s, sizes[s], float(targets[s]), whole[s], cut.get(s, 0)) for s in sizes],
+        "origin string,source_size bigint,target double,copies bigint,cut bigint",
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -104,27 +131,8 @@ def mix_sources(
     gives an empty result.  Rows sharing one doc_id are taken alike.  Other
     columns are ignored.  The driver holds one row per source.
     """
-    spark = docs.sparkSession
-    mask = (1 << (LEVEL_BITS * LEVELS)) - 1
-    sized = materialize(
-        docs.select(
-            "doc_id",
-            F.col("source").cast("string").alias("source"),
-            word_count(F.col("text")).alias("size"),
-            F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit(mask)).alias("hash"),
-        ),
-        "mix-sizes",
-    )
-    sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    targets = target_sizes(list(sizes.items()), weights, share, most)
-    whole = {s: int(targets[s] // sizes[s]) if sizes[s] else 0 for s in sizes}
-    budgets = {s: targets[s] - whole[s] * sizes[s] for s in sizes}
-    cut = _thresholds(sized, {s: b for s, b in budgets.items() if b > 0})
-    plan = literal_table(
-        spark,
-        [(s, sizes[s], float(targets[s]), whole[s], cut.get(s, 0)) for s in sizes],
-        "origin string,source_size bigint,target double,copies bigint,cut bigint",
-    )
+    sized = _sizes(docs, seed)
+    plan = _plan(sized, weights, share, most)
     return sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("origin"))).select(
         "doc_id",
         "size",
@@ -132,3 +140,27 @@ def mix_sources(
         "target",
         (F.col("size") * (F.col("copies") + (F.col("hash") < F.col("cut")).cast("long"))).alias("taken"),
     )
+
+
+def repeat_by_mix(
+    docs: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = 1.5,
+    most: float = 2.0,
+    seed: int = 0,
+) -> DataFrame:
+    """``docs`` with every row as often as :func:`mix_sources` takes it.
+
+    Each row is repeated by its own count, also if it shares its doc_id or
+    has none.  Texts without words are left out.
+    """
+    plan = _plan(_sizes(docs, seed), weights, share, most).select(F.struct("*").alias("_plan"))
+    own, found = F.col("_own"), F.col("_plan")
+    times = found["copies"] + (own["hash"] < found["cut"]).cast("long")
+    return (
+        docs.where(F.col("text").rlike(WORD))
+        .withColumn("_own", F.struct(*_measures(seed)))
+        .join(F.broadcast(plan), own["source"].eqNullSafe(found["origin"]))  # one row per source
+        .withColumn("_time", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
+        .select(*docs.columns)
+    )

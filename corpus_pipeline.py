@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.jaccard_join import keep_one_per_group
-from campusflow.llm.mixing import mix_sources
+from campusflow.llm.mixing import repeat_by_mix
 from campusflow.llm.packing import pack
 from campusflow.llm.pii import redact_personal_data
 from campusflow.llm.quality_rules import keep_good
@@ -34,12 +34,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them; repeats are rows of their own."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return (
-        docs.join(taken, "doc_id")
-        .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
-        .select(*docs.columns)
-    )
+    return repeat_by_mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

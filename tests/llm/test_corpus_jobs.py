@@ -22,6 +22,7 @@ from campusflow.llm.quality_rules import keep_good, rule_report
 from campusflow.llm.sharding import assign_shards, permute_numbers
 from campusflow.llm.substring_dedup import remove_repeated_passages
 from campusflow.llm.warc import archive_pages, payload_digest
+from corpus_pipeline import mix
 
 # Extra columns share names with columns that the operators make themselves.
 SCHEMA = "doc_id long, text string, source string, size long, chunk string, words int, label int, bucket int"
@@ -214,6 +215,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixed.where("taken > 2 * size").isEmpty() and sorted(mixed.collect()) == sorted(mix_sources(docs).collect())
 
 
+def test_mix_repeats_each_row_by_its_own_count(spark):
+    rows = [(i, f"word {i}", ("a", "b", None)[i % 3]) for i in range(300)]
+    rows += [(None, f"no id {i}", "a") for i in range(3)] + [(7, f"same id {i}", "b") for i in range(3)] + [(999, " ", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {(r["doc_id"], r["size"]): r["taken"] // r["size"] for r in mix_sources(docs).where("size > 0").collect()}
+    expected = Counter({row: taken[row[0], len(row[1].split())] for row in rows if row[1].strip()})
+    assert taken[None, 3] == 2
+    assert Counter(map(tuple, mix(spark, docs, "").collect())) == +expected
+
+
 def test_shards_are_even_and_without_gaps(docs):
     rows = assign_shards(docs, 4).collect()
     slots = defaultdict(list)
