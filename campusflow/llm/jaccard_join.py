@@ -445,8 +445,23 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     )
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row`` that increases with doc_id, rows without one last."""
+    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    # The old place spreads rows of one id over tasks.
+    ordered = placed.orderBy(F.asc_nulls_last("doc_id"), "_row")
+    return materialize(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with only the smallest doc_id of every group of similar documents."""
-    groups = group_similar(docs.select("doc_id", "text"), words, percent)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    """``docs`` with only one row of every group of similar documents, one with the smallest doc_id.
+
+    Rows that share a doc_id or have none are judged by their own text.
+    Texts without words are in no group, so all of them stay.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("doc_id is null or rows > 1")
+    unique = unclear.isEmpty()
+    rows, key = (docs, "doc_id") if unique else (_numbered(docs), "_row")
+    groups = group_similar(rows.select(F.col(key).alias("doc_id"), "text"), words, percent)
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(key))
+    return rows.join(gone, key, "left_anti").select(*docs.columns)

@@ -121,6 +121,14 @@ def test_one_document_stays_per_group(docs):
     assert 5 in ids and not ids & {6, 7, 8}
 
 
+def test_copies_are_told_apart_by_row(spark):
+    first, second, third, fourth = (prose(seed, 60) for seed in range(20, 24))
+    rows = [(1, first), (2, first), (2, second), (3, third), (3, third), (4, third), (None, fourth), (None, fourth), (None, second)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = [(1, first), (2, second), (3, third), (None, fourth)]
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
 def test_rule_statistics_match_plain_counts(docs):
     got = by_id(rule_report(docs))
     for doc_id, text in corpus():
