@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.embedding_dedup import group_similar_vectors
 from campusflow.llm.jaccard_join import group_similar
+from campusflow.llm.license_scan import scan_licenses
 from campusflow.llm.mixing import mix_sources
 from campusflow.llm.packing import pack
 from campusflow.llm.pii import BASE_KINDS, find_personal_data
@@ -15,6 +16,7 @@ from campusflow.llm.quality_rules import rule_report
 from campusflow.llm.sharding import assign_shards
 from campusflow.llm.substring_dedup import remove_repeated_passages
 from campusflow.llm.tables import read_table
+from campusflow.llm.vector_codes import compress_vectors, with_label_errors
 from campusflow.llm.warc import archive_pages
 
 SHARDS = 40
@@ -95,3 +97,28 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings."""
     return group_similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def license_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in every document, and where."""
+    phrases, notices = F.col("phrases"), F.col("notices")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        joined(phrases["label"]).alias("base_labels"),
+        joined(F.concat(phrases["label"], notices["label"])).alias("labels"),
+        F.when(F.size(phrases) > 0, 1.0).otherwise(F.coalesce(F.array_max(notices["share"]), F.lit(0.0))).alias("score"),
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four codebook indexes, with the error that this costs."""
+    codes = with_label_errors(compress_vectors(read_table(spark, folder, "embeddings")))
+    return codes.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
