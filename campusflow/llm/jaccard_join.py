@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
-from campusflow.llm.shared_keys import KEY_BITS, KEYS, chunk_of, find_shared, is_member, joined_keys, partitions, sent_keys
+from campusflow.llm.shared_keys import KEY_BITS, KEYS, chunk_count, chunk_of, find_shared, is_member, joined_keys, sent_keys
 from campusflow.llm.tables import materialize, salted_join
 from campusflow.llm.word_hashes import blocks, mix
 
@@ -138,12 +138,16 @@ def _in_chunks(docs: DataFrame, count: int) -> GroupedData:
 
 def find_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document its set's size and name, and, if it shares signatures, those and its cell counts."""
-    count = partitions(docs.sparkSession)
+    count = chunk_count(docs)
     chunks = _in_chunks(docs, count)
 
     def send(key: tuple, chunk: pd.DataFrame) -> pd.DataFrame:
-        different = {_set_name(s): s for s in shingle_sets(_encoded(chunk), words)}
-        return sent_keys(int(key[0]), *_chunk_keys(signatures(s, percent) for s in different.values()), count)
+        different = {}
+        for shingles in shingle_sets(_encoded(chunk), words):
+            name = _set_name(shingles)
+            if name not in different:
+                different[name] = signatures(shingles, percent)
+        return sent_keys(int(key[0]), *_chunk_keys(different.values()), count)
 
     shared = find_shared(chunks.applyInPandas(send, KEYS), lambda sent, some, every: (sent > 1) | (some > 0))
 
@@ -195,8 +199,9 @@ def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _common_grams(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """(v, size, common): how many n-grams a document of ``ids`` has, and how many of them others of ``ids`` have too."""
-    count = partitions(docs.sparkSession)
-    chunks = _in_chunks(_texts_of(ids, docs), count)
+    texts = _texts_of(ids, docs)
+    count = chunk_count(texts)
+    chunks = _in_chunks(texts, count)
 
     def keys_of(chunk: pd.DataFrame) -> Iterator[np.ndarray]:
         return (s >> np.uint64(64 - KEY_BITS) for s in shingle_sets(_encoded(chunk), words))

@@ -9,20 +9,31 @@ one entry per chunk however often it occurs, so common keys are no hot spots.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_BITS = 48
+CHUNK_BYTES = 4 << 20
+ROW_BYTES = 512  # of text whose keys one row between chunk and bucket holds at least
 KEYS = "bucket int, chunk int, entries int, keys binary"
 
 
-def partitions(spark: SparkSession) -> int:
-    """Chunks and buckets: two per shuffle partition, which follows the data's size."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def chunk_count(docs: DataFrame) -> int:
+    """Into how many chunks, and as many buckets, to deal the texts of ``docs``.
+
+    A task holds the keys of one chunk or bucket, so their size is bounded.
+    Each chunk sends a row to each bucket; on very large tables chunks grow
+    with the square root of the table, so that these rows hold enough keys.
+    There are at least two per shuffle partition.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    by_size = min(size / CHUNK_BYTES, math.sqrt(size / ROW_BYTES))
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(by_size) + 1)
 
 
 def chunk_of(key: str, chunks: int) -> Column:

@@ -26,13 +26,13 @@ from campusflow.llm.shared_keys import (
     KEY_BITS,
     KEYS,
     bucket_edges,
+    chunk_count,
     chunk_of,
     find_shared,
     is_member,
     joined_keys,
     pack_numbers,
     pack_sorted,
-    partitions,
     sent_keys,
     unpack_numbers,
     unpack_sorted,
@@ -149,8 +149,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     empty, null ids as larger than all others; an empty table gives an empty
     result; columns other than doc_id and text are ignored.
     """
-    spark, size = docs.sparkSession, window // 2
-    count = partitions(spark)
+    size, count = window // 2, chunk_count(docs)
     dealt = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce("text", F.lit("")).alias("text"),
