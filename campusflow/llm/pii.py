@@ -127,9 +127,8 @@ def find_spans(text: Column, kind: Kind) -> Column:
     return F.when(kind.may_hold(text), let(_pieces(text, kind), located)).otherwise(F.array().cast(SPANS))
 
 
-def redact_kind(text: Column, kind: Kind, mark: str | None = None) -> Column:
-    """``text`` with every accepted match replaced by ``mark``, or else the kind's name in angle brackets."""
-    mark = mark or f"<{kind.name.upper()}>"
+def replace_kind(text: Column, kind: Kind, mark: str) -> Column:
+    """``text`` with every accepted match of one kind replaced by ``mark``."""
     return F.when(
         kind.may_hold(text),
         F.array_join(
@@ -144,6 +143,75 @@ def redact_kind(text: Column, kind: Kind, mark: str | None = None) -> Column:
     ).otherwise(text)
 
 
+def _marked_spans(text: Column, kinds: Sequence[Kind]) -> Column:
+    """Spans of all kinds by start, as (start, end, mark); spans that overlap become one.
+
+    It is marked as the longer of them.
+    """
+
+    def of(kind: Kind) -> Column:
+        mark = F.lit(f"<{kind.name.upper()}>").alias("mark")
+        return F.transform(find_spans(text, kind), lambda s: F.struct(s["start"], s["end"], mark))
+
+    def join(done: Column, span: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.when(last["end"] - last["start"] >= span["end"] - span["start"], last["mark"]).otherwise(span["mark"])
+        both = F.struct(last["start"], F.greatest(last["end"], span["end"]).alias("end"), longer.alias("mark"))
+        return F.when(last["end"] > span["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))).otherwise(
+            F.concat(done, F.array(span))
+        )
+
+    def merged(spans: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(spans) - 1)
+        overlap = F.exists(places, lambda i: F.get(spans, i)["start"] < F.get(spans, i - 1)["end"])
+        others = F.slice(spans, 2, F.greatest(F.size(spans) - 1, F.lit(0)))
+        return F.when(
+            (F.size(spans) > 1) & F.when(F.size(spans) > 1, overlap), F.aggregate(others, F.slice(spans, 1, 1), join)
+        ).otherwise(spans)
+
+    return let(F.sort_array(F.concat(*map(of, kinds))), merged)
+
+
+def redact(text: Column, kinds: Sequence[Kind]) -> Column:
+    """``text`` with every span of ``kinds`` replaced by its kind's name in angle brackets.
+
+    All spans are found in the text as it stands, so none hides part of
+    another.  The text is cut in blocks of spans: finding a place in a long
+    text means counting its characters.
+    """
+
+    def end_before(spans: Column, i: Column) -> Column:
+        return F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
+
+    def between(whole_text: Column, start: Column, end: Column) -> Column:
+        return F.substring(whole_text, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def cut_block(spans: Column, block: Column) -> Column:
+        first, behind = block * BLOCK, F.least(block * BLOCK + BLOCK, F.size(spans))
+        begin = end_before(spans, first)
+        return let(
+            between(text, begin, end_before(spans, behind)),
+            lambda part: F.array_join(
+                F.transform(
+                    F.sequence(first, behind - 1),
+                    lambda i: F.concat(
+                        between(part, end_before(spans, i) - begin, F.get(spans, i)["start"] - begin), F.get(spans, i)["mark"]
+                    ),
+                ),
+                "",
+            ),
+        )
+
+    def cut(spans: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / BLOCK).cast("int"))
+        rest = between(text, end_before(spans, F.size(spans)), F.length(text).cast("long"))
+        return F.when(
+            F.size(spans) > 0, F.concat(F.array_join(F.transform(blocks, lambda b: cut_block(spans, b)), ""), rest)
+        ).otherwise(text)
+
+    return let(_marked_spans(text, kinds), cut)
+
+
 def _votes(before: Column, value: Column) -> dict[str, Column]:
     """Each labeler's vote: 1 for a secret, -1 against, 0 without an opinion."""
     near = F.lower(F.right(before, F.lit(32)))
@@ -289,6 +357,5 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     All rows and columns stay; null texts stay null.
     """
     secrets = learn_secrets(docs)
-    for kind in (*BASE_KINDS, *([secrets] if secrets else [])):
-        docs = docs.withColumn("text", redact_kind(F.col("text"), kind))
-    return docs
+    kinds = (*BASE_KINDS, *([secrets] if secrets else []))
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redact(F.col("text"), kinds)))

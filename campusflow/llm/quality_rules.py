@@ -13,14 +13,19 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm import text_columns as tc
-from campusflow.llm.pii import BASE_KINDS, LONG_STRING, Kind, redact_kind
+from campusflow.llm.pii import BASE_KINDS, LONG_STRING, Kind, replace_kind
 
 SAMPLE_ROWS = 500
+SAMPLE_SEED = 7
+REPEATS = 4  # readings of the sample in one timed job
+TIMINGS = 3  # timed jobs per rule
+LEAST_SECONDS = 0.001
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 SYMBOLS = "#*$%&|<>"
@@ -50,7 +55,7 @@ def _few_letters(d: Column) -> Column:
         return _more_than(50, tc.count_other_chars(text, LETTERS_AND_SPACE), chars)
 
     def shorten(text: Column, kind: Kind) -> Column:
-        return tc.let(text, lambda t: redact_kind(t, kind, "#"))
+        return tc.let(text, lambda t: replace_kind(t, kind, "#"))
 
     short = reduce(shorten, (*BASE_KINDS, LONG_CODE), d["text"])
     # Few texts lack letters at first sight, so only those are searched for such data.
@@ -96,18 +101,27 @@ def _described(text: Column) -> Column:
 def cascade_order(
     texts: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS
 ) -> tuple[Rule, ...]:
-    """``rules`` by rejections per second on the first ``sample_rows`` texts."""
-    sample = texts.select("text").limit(sample_rows).select(_described(F.col("text")).alias("d")).cache()
+    """``rules`` by rejections per second on a sample of about ``sample_rows`` texts from all over the table.
+
+    A rule's cost is the time it adds to a job that reads the sample several times over.
+    """
+    share = min(1.0, sample_rows / max(1, texts.count()))
+    sample = texts.select("text").sample(share, seed=SAMPLE_SEED).select(_described(F.col("text")).alias("d")).cache()
     try:
         verdicts = [rule.rejects(F.col("d")).cast("int").alias(rule.name) for rule in rules]
         patterns = sample.select(*verdicts).groupBy(*[r.name for r in rules]).count().collect()
+        again = sample.withColumn("time", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
 
-        def seconds(rule: Rule) -> float:
+        def seconds(verdict: Column) -> float:
             began = time.perf_counter()
-            sample.agg(F.sum(rule.rejects(F.col("d")).cast("int"))).collect()
+            again.agg(F.sum(verdict.cast("int"))).collect()
             return time.perf_counter() - began
 
-        cost = {rule.name: min(seconds(rule) for _ in range(2)) for rule in rules}
+        def usual_seconds(verdict: Column) -> float:
+            return median(seconds(verdict) for _ in range(TIMINGS))
+
+        idle = usual_seconds(F.col("d.n_words") < 0)
+        cost = {rule.name: max(LEAST_SECONDS, usual_seconds(rule.rejects(F.col("d"))) - idle) for rule in rules}
     finally:
         sample.unpersist()
     ordered, left = [], list(rules)
@@ -149,7 +163,8 @@ def rule_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (too few words or too many repeated ones),
-    kept and rejected_by.  Null texts count as empty, so they fail.  Columns
+    kept and rejected_by, the first rule that rejects the text: those two, then
+    the others in the order of ``rules``.  Null texts count as empty, so they fail.  Columns
     other than doc_id and text are ignored.
     """
     based = ("few_words", "repeated_words")
@@ -165,7 +180,12 @@ def rule_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
     few = n_words < LEAST_WORDS
     repetitive = _more_than(MOST_REPEATED_PERCENT, repeated, n_words)
-    verdict = tc.let(F.struct("text", "n_words", "word_chars"), lambda d: first_rejection(d, order))
+    # The cascade decides; its order follows timings, so the reason is looked up in the order of the rules.
+    others = tuple(r for r in rules if r.name not in based)
+    verdict = tc.let(
+        F.struct("text", "n_words", "word_chars"),
+        lambda d: F.when(first_rejection(d, order).isNotNull(), first_rejection(d, others)),
+    )
     return counted.select(
         "doc_id",
         "n_words",

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from campusflow.llm import quality_rules
 from campusflow.llm.embedding_dedup import group_similar_vectors
 from campusflow.llm.jaccard_join import group_similar, keep_one_per_group
 from campusflow.llm.mixing import mix_sources, target_sizes
@@ -158,6 +159,13 @@ def test_short_prose_with_personal_data_is_kept(spark):
     assert {r["doc_id"] for r in kept.collect()} == {0, 1, 2}
 
 
+def test_the_reported_rule_does_not_depend_on_timings(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "OH NO! STOP! NOW! YES! NO! GO! UP! OH! SO! AH! MY!")], "doc_id long, text string")
+    for order in (quality_rules.RULES, quality_rules.RULES[::-1]):
+        monkeypatch.setattr(quality_rules, "cascade_order", lambda *_, order=order: order)
+        assert rule_report(texts).first()["rejected_by"] == "exclamations"
+
+
 def test_duplicate_lines_and_symbols(spark):
     text = "a b\n\n\nc # d\na b\n  \na b\n| $"
     row = rule_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
@@ -190,6 +198,28 @@ def test_personal_data_spans(spark):
     assert clean[2]["text"] == 'token = "<SECRET>" and 1234567890123456 words' and clean[3]["text"] is None
 
 
+def test_redaction_leaves_no_part_of_overlapping_data(spark):
+    # Every address, number and token here is made up for the test.
+    secret = "abcdef0a1b2c4111111111111111c3d4e5f6a7b8"
+    many = " ".join(f"é{i} me{i}@mail.example" for i in range(1300))
+    texts = [
+        f'token = "{secret}" and more',
+        f'token = "{secret}" or +1 (555) 010-0199',
+        "\U0001f600 pay 4111 1111 1111 1111 to a@b.example now",
+        many,
+        "",
+        None,
+    ] + [f'then token = "{secret[i:]}{secret[:i]}" stood here' for i in range(1, 9)]
+    texts += [f"plain number 12345678901234{i} in prose" for i in range(10, 40)]
+    clean = by_id(redact_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert clean[0]["text"] == 'token = "<SECRET>" and more'
+    assert clean[1]["text"] == 'token = "<SECRET>" or <PHONE>'
+    assert clean[2]["text"] == "\U0001f600 pay <CARD> to <EMAIL> now"
+    assert clean[3]["text"] == " ".join(f"é{i} <EMAIL>" for i in range(1300))
+    assert clean[4]["text"] == "" and clean[5]["text"] is None
+    assert all(clean[i]["text"] == 'then token = "<SECRET>" stood here' for i in range(6, 14))
+
+
 def test_packing_covers_every_token_once(docs):
     from tokenizers import Tokenizer
 
