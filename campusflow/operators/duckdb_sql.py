@@ -302,3 +302,82 @@ SELECT log,
 FROM classified_lines WHERE reason IS NULL
 GROUP BY 1, 2
 """
+
+NORMALIZED_NAME = r"lower(regexp_replace(organization, '^[\p{Z}\x09-\x0D\x{85}]+|[\p{Z}\x09-\x0D\x{85}]+$', '', 'g'))"
+
+NAMED_MOVES = CLASSIFIED_LINES + f"""
+, named AS (
+    SELECT person_id, ts, direction, {NORMALIZED_NAME} AS name
+    FROM attendance_events WHERE direction IN (-1, 1)
+), moves AS (
+    SELECT person_id, ts, direction, coalesce(min(name) FILTER (WHERE name <> ''), '') AS organization
+    FROM named GROUP BY ALL
+)"""
+
+ORGANIZATION_VISITS = NAMED_MOVES + """
+, ordered_moves AS (
+    SELECT *,
+        lead(ts) OVER (PARTITION BY person_id ORDER BY ts, direction) AS next_ts,
+        lead(direction) OVER (PARTITION BY person_id ORDER BY ts, direction) AS next_dir
+    FROM moves
+), visits AS (
+    SELECT person_id, organization, ts AS entered, next_ts AS "left"
+    FROM ordered_moves WHERE direction = -1 AND next_dir = 1 AND ts < next_ts
+)"""
+
+PEOPLE_ON_SITE_SQL = NAMED_MOVES + """
+SELECT person_id, ts AS since, organization FROM moves
+QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY ts DESC, direction DESC) = 1 AND direction = -1
+"""
+
+# Between two changes the number stays, so the moments of change and midnights are enough.
+MOST_VISITS_AT_ONCE_SQL = ORGANIZATION_VISITS + """
+, changes AS (
+    SELECT organization, entered AS moment, 1 AS change FROM visits
+    UNION ALL SELECT organization, "left", -1 FROM visits
+    UNION ALL SELECT DISTINCT organization, date_trunc('day', entered)::TIMESTAMP, 0 FROM visits
+), running AS (
+    SELECT DISTINCT organization, moment, sum(change) OVER (PARTITION BY organization ORDER BY moment) AS on_site
+    FROM changes
+), begun AS (
+    SELECT DISTINCT organization, entered::DATE AS day FROM visits
+)
+SELECT running.organization, moment::DATE AS day, CAST(on_site AS BIGINT) AS peak, moment AS peak_at
+FROM running JOIN begun ON begun.organization = running.organization AND day = moment::DATE
+QUALIFY row_number() OVER (PARTITION BY running.organization, day ORDER BY on_site DESC, moment) = 1
+"""
+
+OVERLAPPING_VISITS_SQL = CLASSIFIED_LINES + f"""
+, moves AS (
+    SELECT DISTINCT person_id, ts, direction, {NORMALIZED_NAME} AS organization
+    FROM attendance_events WHERE direction IN (-1, 1)
+), ordered_moves AS (
+    SELECT *,
+        lead(ts) OVER (PARTITION BY person_id, organization ORDER BY ts, direction) AS next_ts,
+        lead(direction) OVER (PARTITION BY person_id, organization ORDER BY ts, direction) AS next_dir
+    FROM moves WHERE organization <> ''
+), visits AS (
+    SELECT person_id, organization, ts AS entered, next_ts AS "left"
+    FROM ordered_moves WHERE direction = -1 AND next_dir = 1 AND ts < next_ts
+)
+SELECT a.person_id, a.organization AS organization_a, a.entered AS entry_a, a."left" AS exit_a,
+       b.organization AS organization_b, b.entered AS entry_b, b."left" AS exit_b,
+       date_diff('second', greatest(a.entered, b.entered), least(a."left", b."left")) AS overlap_seconds
+FROM visits a JOIN visits b
+  ON a.person_id = b.person_id AND a.organization < b.organization AND a.entered < b."left" AND b.entered < a."left"
+"""
+
+PUBLICATION_RECORDS_SQL = CLASSIFIED_LINES + f"""
+, authorships AS (
+    SELECT publication_id, ts,
+           CASE WHEN regexp_full_match(person_id, '[+-]?[0-9]+')
+                THEN coalesce(CAST(TRY_CAST(person_id AS INTEGER) AS VARCHAR), person_id)
+                ELSE person_id END AS author,
+           {NORMALIZED_NAME} AS name
+    FROM publication_events
+)
+SELECT publication_id, min(ts) AS published,
+       coalesce(list_sort(list(DISTINCT author) FILTER (WHERE author <> '')), []) AS authors,
+       coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name <> '')), []) AS organizations
+FROM authorships GROUP BY publication_id
+"""

@@ -83,12 +83,12 @@ def paired_visit_hours(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_event(moves: DataFrame) -> DataFrame:
-    """``moves`` with time and direction of the badge's next event, ``next_ts`` and ``next_dir``.
+def _with_next_event(moves: DataFrame, keys: tuple[str, ...] = ("person_id",)) -> DataFrame:
+    """``moves`` with time and direction of the next event of the same ``keys``, ``next_ts`` and ``next_dir``.
 
-    ``moves`` has one row per badge, time and direction; its other columns stay.
+    ``moves`` has one row per key, time and direction; its other columns stay.
     """
-    in_day = Window.partitionBy("person_id", "day").orderBy("ts", "direction")
+    in_day = Window.partitionBy(*keys, "day").orderBy("ts", "direction")
     with_next = moves.withColumn("day", F.col("ts").cast("date")).select(
         "*",
         F.lead("ts").over(in_day).alias("_next_ts"),
@@ -98,15 +98,15 @@ def _with_next_event(moves: DataFrame) -> DataFrame:
 
     # First event of the next active day, for the last event of each day.
     day_bounds = with_next.where("_place = 1").select(
-        "person_id", "day", F.struct("ts", "direction").alias("_first")
+        *keys, "day", F.struct("ts", "direction").alias("_first")
     )
-    across_days = Window.partitionBy("person_id").orderBy("day")
+    across_days = Window.partitionBy(*keys).orderBy("day")
     next_day_first = day_bounds.select(
-        "person_id",
+        *keys,
         "day",
         F.lead("_first").over(across_days).alias("_following"),
     )
-    return with_next.join(next_day_first, ["person_id", "day"], "left").select(
+    return with_next.join(next_day_first, [*keys, "day"], "left").select(
         *moves.columns,
         F.coalesce(F.col("_next_ts"), F.col("_following.ts")).alias("next_ts"),
         F.when(F.col("_next_ts").isNotNull(), F.col("_next_dir"))
@@ -125,26 +125,43 @@ def normalized_name(name: Column) -> Column:
     return F.lower(F.regexp_replace(F.coalesce(name, F.lit("")), r"(?U)^\s+|\s+\z", ""))
 
 
-def visits_per_organization(events: DataFrame) -> DataFrame:
-    """(year, organization, visits, hours): time on site by the year and organisation of the entry.
+def organization_visits(events: DataFrame, apart: bool = False) -> DataFrame:
+    """(person_id, organization, entered, left): one row per visit, from typed attendance events.
 
     Names that differ in case or padding are one organisation.  Where copies
     of an entry name several, the first non-empty one in code point order
-    counts; entries without a name form a group with the empty text.
+    counts; entries without a name have the empty text.  With ``apart``,
+    entries and exits are paired within one badge and organisation, and events
+    without a name are left out.
     """
-    moves = (
+    name = F.nullif(normalized_name(F.col("organization")), F.lit(""))
+    named = (
         events.where(F.col("direction").isin(ENTRY, EXIT))
         .where(F.col("person_id").isNotNull() & F.col("ts").isNotNull())
-        .select("person_id", "ts", "direction", F.nullif(normalized_name(F.col("organization")), F.lit("")).alias("name"))
-        .groupBy("person_id", "ts", "direction")
-        .agg(F.coalesce(F.min("name"), F.lit("")).alias("organization"))
+        .select("person_id", "ts", "direction", name.alias("name"))
+    )
+    if apart:
+        moves = named.where("name is not null").withColumnRenamed("name", "organization").distinct()
+        linked = _with_next_event(moves, ("person_id", "organization"))
+    else:
+        moves = named.groupBy("person_id", "ts", "direction").agg(F.coalesce(F.min("name"), F.lit("")).alias("organization"))
+        linked = _with_next_event(moves)
+    return linked.where(_is_visit()).select(
+        "person_id", "organization", F.col("ts").alias("entered"), F.col("next_ts").alias("left")
     )
+
+
+def visits_per_organization(events: DataFrame) -> DataFrame:
+    """(year, organization, visits, hours): time on site by the year and organisation of the entry.
+
+    Organisations as in :func:`organization_visits`; entries without a name
+    form a group with the empty text.
+    """
     return (
-        _with_next_event(moves)
-        .where(_is_visit())
-        .groupBy(F.year("ts").alias("year"), "organization")
+        organization_visits(events)
+        .groupBy(F.year("entered").alias("year"), "organization")
         .agg(
             F.count(F.lit(1)).alias("visits"),
-            (F.sum(F.timestamp_diff("SECOND", F.col("ts"), F.col("next_ts"))) / F.lit(3600.0)).alias("hours"),
+            (F.sum(F.timestamp_diff("SECOND", F.col("entered"), F.col("left"))) / F.lit(3600.0)).alias("hours"),
         )
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.operators import facts, ordering, parsing, quality, sketches, visits, yearly
+from campusflow.operators import authorship, facts, occupancy, ordering, parsing, quality, sketches, visits, yearly
 from campusflow.plans import report as report_plan
 from campusflow.sources import report_files
 from campusflow.sources.tables import (
@@ -197,6 +197,26 @@ def visits_per_organization(spark: SparkSession, folder: str) -> DataFrame:
     return visits.visits_per_organization(_attendance_events(spark, folder))
 
 
+def peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """(organization, day, peak, peak_at): most visits on site at one moment of each day."""
+    return occupancy.peak_occupancy(_attendance_events(spark, folder))
+
+
+def badge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping visits of one badge at two organisations, a sign of a copied or shared badge."""
+    return occupancy.badge_conflicts(_attendance_events(spark, folder))
+
+
+def publication_register(spark: SparkSession, folder: str) -> DataFrame:
+    """(publication_id, published, authors, organizations): one record per publication."""
+    return authorship.publication_register(_publication_events(spark, folder))
+
+
+def collaboration_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """(author, cluster, cluster_size): authors connected through joint publications."""
+    return authorship.collaboration_clusters(publication_register(spark, folder))
+
+
 def approx_active_people(spark: SparkSession, folder: str) -> DataFrame:
     """(year, people): estimated distinct badges on site per year."""
     return sketches.approx_active_people(facts.attendance_facts(_attendance_moves(spark, folder)))

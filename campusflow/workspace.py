@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -69,3 +69,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder path under :func:`shared_root`."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` saved in a new shared folder and read back.
+
+    Later steps start from the saved rows, so a lost executor costs a re-read
+    and not the work before.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def newest_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path by name that matches a glob ``pattern``, None if there is none."""
+    place, files = _filesystem(spark, pattern)
+    found = files.globStatus(place)
+    return max((str(status.getPath()) for status in found or []), default=None)

@@ -38,6 +38,9 @@ CASES = [
     (J.landing_delays, R.LANDING_DELAY_HISTOGRAM_SQL),
     (J.paired_visit_hours, R.PAIRED_VISITS_SQL),
     (J.visits_per_organization, R.VISITS_BY_ORGANIZATION_SQL),
+    (J.peak_occupancy, R.MOST_VISITS_AT_ONCE_SQL),
+    (J.badge_conflicts, R.OVERLAPPING_VISITS_SQL),
+    (J.publication_register, R.PUBLICATION_RECORDS_SQL),
     (J.approx_active_people, R.PEOPLE_PER_YEAR_SQL),
     (J.approx_distinct_publications, R.PUBLICATION_IDS_PER_YEAR_SQL),
 ]
