@@ -29,11 +29,9 @@ def chunk_count(docs: DataFrame) -> int:
     A task holds the keys of one chunk or bucket, so their size is bounded.
     Each chunk sends a row to each bucket; on very large tables chunks grow
     with the square root of the table, so that these rows hold enough keys.
-    There are at least two per shuffle partition.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    by_size = min(size / CHUNK_BYTES, math.sqrt(size / ROW_BYTES))
-    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(by_size) + 1)
+    return 1 + int(min(size / CHUNK_BYTES, math.sqrt(size / ROW_BYTES)))
 
 
 def chunk_of(key: str, chunks: int) -> Column:

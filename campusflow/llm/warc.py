@@ -178,8 +178,12 @@ def find_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     )
 
 
-def normalize_archives(records: DataFrame, source: str, target: str) -> DataFrame:
-    """Rewrite each archive named in ``records``; returns (archive, records)."""
+def normalize_archives(records: DataFrame, source: str, target: str, tasks: int) -> DataFrame:
+    """Rewrite each archive named in ``records``; returns (archive, records).
+
+    Rows are few next to the archives behind them, so ``tasks`` states over
+    how many tasks the archives are dealt.
+    """
 
     def rewrite(group: pd.DataFrame) -> pd.DataFrame:
         files, old = _open(source)
@@ -197,7 +201,7 @@ def normalize_archives(records: DataFrame, source: str, target: str) -> DataFram
         return pd.DataFrame({"archive": [name], "records": [count]})
 
     slim = records.select("archive", "position", "revisit", "refers_to")
-    return slim.groupBy("archive").applyInPandas(rewrite, "archive string, records long")
+    return slim.repartition(tasks, "archive").groupBy("archive").applyInPandas(rewrite, "archive string, records long")
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -242,5 +246,7 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     spark = pages.sparkSession
     raw, normal = fresh_dir(spark, "warc-streams"), fresh_dir(spark, "warc-records")
     written = materialize(write_archives(pages, raw), "warc-written")
-    archives = materialize(normalize_archives(find_revisits(written, least_bytes), raw, normal), "warc-archives")
-    return read_archives(archives.repartition("archive"), normal)
+    count = max(1, written.select("archive").distinct().count())
+    # Twice as many tasks as archives, so few tasks get two.
+    rewritten = normalize_archives(find_revisits(written, least_bytes), raw, normal, tasks=2 * count)
+    return read_archives(materialize(rewritten, "warc-archives").repartition(count), normal)
