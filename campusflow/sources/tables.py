@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ATTENDANCE_TABLE = "attendance_log"
 PUBLICATION_TABLE = "publication_log"
@@ -24,15 +23,3 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     committed files count.
     """
     return spark.read.text(path)
-
-
-def read_logs(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """(log, value) for several raw text logs, one folder or file per log name."""
-    parts = [
-        read_log(spark, path).select(F.lit(name).alias("log"), "value")
-        for name, path in paths.items()
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
