@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
 from campusflow.llm.shared_keys import KEY_BITS, KEYS, chunk_count, chunk_of, find_shared, is_member, joined_keys, sent_keys
-from campusflow.llm.tables import materialize, salted_join
+from campusflow.llm.tables import free_name, materialize, salted_join
 from campusflow.llm.word_hashes import blocks, mix
 
 WORDS = 5
@@ -450,12 +450,12 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     )
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row`` that increases with doc_id, rows without one last."""
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+def _numbered(docs: DataFrame, row: str) -> DataFrame:
+    """``docs`` with a unique number ``row`` that increases with doc_id, rows without one last."""
+    placed = docs.withColumn(row, F.monotonically_increasing_id())
     # The old place spreads rows of one id over tasks.
-    ordered = placed.orderBy(F.asc_nulls_last("doc_id"), "_row")
-    return materialize(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    ordered = placed.orderBy(F.asc_nulls_last("doc_id"), row)
+    return materialize(ordered.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -466,7 +466,8 @@ def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     """
     unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("doc_id is null or rows > 1")
     unique = unclear.isEmpty()
-    rows, key = (docs, "doc_id") if unique else (_numbered(docs), "_row")
+    key = "doc_id" if unique else free_name(docs, "_row")
+    rows = docs if unique else _numbered(docs, key)
     groups = group_similar(rows.select(F.col(key).alias("doc_id"), "text"), words, percent)
     gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(key))
     return rows.join(gone, key, "left_anti").select(*docs.columns)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.llm.tables import literal_table, materialize
+from campusflow.llm.tables import free_name, literal_table, materialize
 from campusflow.llm.text_columns import WORD, word_count
 
 LEVEL_BITS = 12
@@ -154,13 +154,14 @@ def repeat_by_mix(
     Each row is repeated by its own count, also if it shares its doc_id or
     has none.  Texts without words are left out.
     """
-    plan = _plan(_sizes(docs, seed), weights, share, most).select(F.struct("*").alias("_plan"))
-    own, found = F.col("_own"), F.col("_plan")
+    own_name, plan_name, time_name = (free_name(docs, name) for name in ("_own", "_plan", "_time"))
+    plan = _plan(_sizes(docs, seed), weights, share, most).select(F.struct("*").alias(plan_name))
+    own, found = F.col(own_name), F.col(plan_name)
     times = found["copies"] + (own["hash"] < found["cut"]).cast("long")
     return (
         docs.where(F.col("text").rlike(WORD))
-        .withColumn("_own", F.struct(*_measures(seed)))
+        .withColumn(own_name, F.struct(*_measures(seed)))
         .join(F.broadcast(plan), own["source"].eqNullSafe(found["origin"]))  # one row per source
-        .withColumn("_time", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
+        .withColumn(time_name, F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
         .select(*docs.columns)
     )

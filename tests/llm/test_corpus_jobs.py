@@ -15,7 +15,7 @@ import pytest
 from campusflow.llm import quality_rules
 from campusflow.llm.embedding_dedup import group_similar_vectors
 from campusflow.llm.jaccard_join import group_similar, keep_one_per_group
-from campusflow.llm.mixing import mix_sources, target_sizes
+from campusflow.llm.mixing import mix_sources, repeat_by_mix, target_sizes
 from campusflow.llm.packing import pack
 from campusflow.llm.pii import find_personal_data, redact_personal_data
 from campusflow.llm.quality_classifier import fit_rules, score_quality
@@ -130,6 +130,14 @@ def test_copies_are_told_apart_by_row(spark):
     assert Counter(map(tuple, kept.collect())) == Counter(expected)
 
 
+def test_columns_with_clashing_names_keep_their_values(spark):
+    rows = [(i // 2, prose(i, 30), "a", i + 5, i + 6, i + 7, i + 8) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row int, _time int, _own int, _PLAN int")
+    assert sorted(map(tuple, keep_one_per_group(docs).collect())) == sorted(rows)
+    mixed = repeat_by_mix(docs)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(rows)
+
+
 def test_rule_statistics_match_plain_counts(docs):
     got = by_id(rule_report(docs))
     for doc_id, text in corpus():
