@@ -381,3 +381,57 @@ SELECT publication_id, min(ts) AS published,
        coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name <> '')), []) AS organizations
 FROM authorships GROUP BY publication_id
 """
+
+# One whole report for each day on which lines landed, cut into runs of equal rows.
+REPORT_VERSIONS_SQL = CLASSIFIED_LINES + """
+, landed AS (
+    SELECT *, DATE '1970-01-01' + CAST(floor(epoch(landed_at) / 86400) AS INTEGER) AS day
+    FROM classified_lines
+), days AS (
+    SELECT day, row_number() OVER (ORDER BY day) AS place FROM (SELECT DISTINCT day FROM landed)
+), moves AS (
+    SELECT year(ts) AS year, person_int AS badge, hour(ts) * direction_int AS signed_hour, direction_int, min(day) AS day
+    FROM landed WHERE log = 'attendance' AND reason IS NULL GROUP BY ALL
+), authored AS (
+    SELECT year(ts) AS year, person_text AS author_text, person_int AS badge, last_text, min(day) AS day
+    FROM landed WHERE log = 'publication' AND reason IS NULL GROUP BY ALL
+), hours_by_day AS (
+    SELECT place, year, badge, sum(signed_hour) AS hours FROM days JOIN moves ON moves.day <= days.day GROUP BY ALL
+), publications_by_day AS (
+    SELECT place, year, author_text, badge, count(*) AS count_pub
+    FROM days JOIN authored ON authored.day <= days.day GROUP BY ALL
+), reports AS (
+    SELECT coalesce(h.place, p.place) AS place, coalesce(h.year, p.year) AS year,
+           coalesce(CAST(h.badge AS VARCHAR), p.author_text) AS person_id, author_text,
+           coalesce(count_pub, 0) AS count_pub, coalesce(hours, 0) AS hours
+    FROM hours_by_day h FULL JOIN publications_by_day p
+      ON h.place = p.place AND h.year = p.year AND h.badge = p.badge
+), runs AS (
+    SELECT *, place - row_number() OVER (
+        PARTITION BY year, person_id, author_text, count_pub, hours ORDER BY place) AS run
+    FROM reports
+), versions AS (
+    SELECT year, person_id, author_text, count_pub, hours, min(place) AS first_place, max(place) AS last_place
+    FROM runs GROUP BY year, person_id, author_text, count_pub, hours, run
+)
+SELECT CAST(year AS INTEGER) AS year, person_id, author_text, CAST(count_pub AS BIGINT) AS count_pub,
+       CAST(hours AS BIGINT) AS hours, f.day AS valid_from, t.day AS valid_to
+FROM versions JOIN days f ON f.place = first_place LEFT JOIN days t ON t.place = last_place + 1
+"""
+
+PRESENCE_OF_MEMBERS_SQL = PAIRED_VISITS_SQL.replace("SELECT year, person_id,\n", ", visit_hours AS (SELECT year, person_id,\n", 1) + f""")
+, members AS (
+    SELECT DISTINCT person_id, {NORMALIZED_NAME} AS organization
+    FROM campus_roster WHERE badge_kind IN ('staff', 'student')
+), published AS (
+    SELECT CAST(year(ts) AS INTEGER) AS year, person_int AS person_id, count(DISTINCT last_text) AS publications
+    FROM classified_lines WHERE log = 'publication' AND reason IS NULL AND person_int IS NOT NULL GROUP BY ALL
+), figures AS (
+    SELECT year, person_id, coalesce(hours, 0) AS hours, coalesce(publications, 0) AS publications
+    FROM visit_hours FULL JOIN published USING (year, person_id)
+)
+SELECT year, organization, count(*) AS people, sum(hours) AS hours, CAST(sum(publications) AS BIGINT) AS publications,
+       CASE WHEN min(hours) < max(hours) AND min(publications) < max(publications)
+            THEN corr(hours, publications) END AS correlation
+FROM figures JOIN members USING (person_id) WHERE organization <> '' GROUP BY ALL
+"""

@@ -10,7 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.operators import authorship, facts, occupancy, ordering, parsing, quality, sketches, visits, yearly
+from campusflow.operators import (
+    authorship,
+    facts,
+    history,
+    occupancy,
+    ordering,
+    parsing,
+    presence,
+    quality,
+    sketches,
+    visit_lengths,
+    visits,
+    yearly,
+)
 from campusflow.plans import report as report_plan
 from campusflow.sources import report_files
 from campusflow.sources.tables import (
@@ -19,7 +32,7 @@ from campusflow.sources.tables import (
     ROSTER_TABLE,
     read_table,
 )
-from campusflow.workspace import fresh_dir
+from campusflow.workspace import fresh_dir, written
 
 
 def _logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -217,6 +230,26 @@ def collaboration_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return authorship.collaboration_clusters(publication_register(spark, folder))
 
 
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every report row, with the days on which it was valid."""
+    return history.report_history(*_logs(spark, folder))
+
+
+def presence_and_publications(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours on site and publications of staff and students per organisation and year."""
+    return presence.presence_and_publications(
+        read_table(spark, folder, ROSTER_TABLE),
+        paired_visit_hours(spark, folder),
+        facts.publication_facts(_authorships(spark, folder)),
+    )
+
+
+def visit_length_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual and long visit lengths per organisation, month and year, from stored monthly summaries."""
+    monthly = written(visit_lengths.monthly_visit_lengths(_attendance_events(spark, folder)), "monthly-visit-lengths")
+    return visit_lengths.visit_length_percentiles(monthly)
+
+
 def approx_active_people(spark: SparkSession, folder: str) -> DataFrame:
     """(year, people): estimated distinct badges on site per year."""
     return sketches.approx_active_people(facts.attendance_facts(_attendance_moves(spark, folder)))
