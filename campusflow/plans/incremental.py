@@ -1,356 +1,186 @@
 """Keep a stored yearly report current by merging in newly landed lines.
 
 Instead of recomputing the report from every line ever landed, each new
-slice of lines (a landed day, a micro-batch of a stream) is applied to a
-store of Parquet tables under one folder:
-
-``classified/<log>/slice=<id>/outcome=<fact|quarantine>/year=<y>``
-    each applied slice, validated once: every unreadable line with
-    (log, line_id, line, reason), and the slice's distinct facts.  Applying
-    a slice overwrites that slice's own folder, so re-applying it never
-    duplicates a line.  The ``outcome=quarantine`` partitions are the
-    quarantine.
-``facts/<log>/version=<n>/year=<y>``
-    the distinct facts of all slices so far, compacted per year.  A slice
-    rewrites the years its own facts fall in, as the distinct union of the
-    year's current facts and the slice's; other years are untouched.  A
-    rebuild therefore reads the distinct facts of the touched years, however
-    many slices came before.
-``report/version=<n>/year=<y>``
-    the report rows per year, rewritten for the years a slice touches.
+slice of lines (a landed day, a micro-batch of a stream) adds one part to a
+store, a folder that only ever grows:
+
+``lines/part=<part>``
+    the slice, read and validated once: each unreadable line with its reason,
+    and the slice's distinct facts.
+``facts/part=<part>``
+    those of its facts that no earlier part holds.
+``report/part=<part>``
+    what they change in the report, one row per year and person they touch:
+    how many publications and hours to add.
 ``commits``
-    for each applied slice, one row per versioned table it wrote:
-    (version, slice, table, years), appended in one write.  The current rows
-    of a table for a year are those of the highest committed version that
-    wrote that year.  A failure before the commit row leaves orphan versions
-    that nobody reads and the next run replaces.
-
-Applying a slice recomputes only the report rows its lines can change: for
-each (year, badge) it touches, the badge's hours and every author text
-reading as that badge; for each (year, text) of a non-integer author, that
-author's count.  Those rows are rebuilt from the compacted facts of the
-affected keys and replace the old rows of the same keys; every other row is
-carried over unchanged.  Facts only ever grow by distinct union, so
-applying a slice twice, or re-applying an older slice, yields the same
-report.
-
-One writer at a time per store; the store is not meant for concurrent
-appliers.
+    one row per finished part.  Parts without one are never read, so a
+    failure halfway leaves the report as it was.
+
+A report row is the sum of its changes, so a slice writes no row of anybody
+it does not mention.  As facts count only where they are new, applying a
+slice again, or slices in another order, gives the same report.  After
+``MERGE_AFTER`` parts their content moves into a single new part, which keeps
+the number of files to read small; the work for that is spread over as many
+slices.  Earlier parts stay for whoever still reads them.
+
+A store takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
-from campusflow.functions.lines import strict_int
+
 from campusflow.operators.parsing import ATTENDANCE, PUBLICATION
-from campusflow.operators.yearly import combine_yearly, yearly_hours, yearly_publications
+from campusflow.operators.yearly import combine_yearly
 from campusflow.plans.report import QUARANTINE_COLUMNS, classified_rows
 
-_LINE_FIELDS = [
-    StructField("log", StringType()),
-    StructField("line_id", LongType()),
-    StructField("line", StringType()),
-    StructField("reason", StringType()),
-]
-_FACT_FIELDS = {
-    ATTENDANCE: [
-        StructField("person_id", IntegerType()),
-        StructField("signed_hour", IntegerType()),
-        StructField("direction", IntegerType()),
-    ],
-    PUBLICATION: [
-        StructField("person_id", StringType()),
-        StructField("publication_id", StringType()),
-    ],
-}
-_SLICE_PARTITIONS = [
-    StructField("slice", StringType()),
-    StructField("outcome", StringType()),
-    StructField("year", IntegerType()),
-]
-_VERSION_PARTITIONS = [
-    StructField("version", LongType()),
-    StructField("year", IntegerType()),
-]
-CLASSIFIED_SCHEMAS = {
-    kind: StructType(_LINE_FIELDS + fields + _SLICE_PARTITIONS)
-    for kind, fields in _FACT_FIELDS.items()
-}
-REPORT_SCHEMA = StructType(
-    [
-        StructField("year", IntegerType()),
-        StructField("person_id", StringType()),
-        StructField("count_pub", LongType()),
-        StructField("hours", LongType()),
-    ]
-)
-# The versioned tables as laid out on disk: data columns, then the folders.
-STORED_SCHEMAS = {
-    "facts/attendance": StructType(_FACT_FIELDS[ATTENDANCE] + _VERSION_PARTITIONS),
-    "facts/publication": StructType(_FACT_FIELDS[PUBLICATION] + _VERSION_PARTITIONS),
-    "report": StructType(REPORT_SCHEMA.fields[1:] + _VERSION_PARTITIONS),
-}
-FACT_TABLES = {ATTENDANCE: "facts/attendance", PUBLICATION: "facts/publication"}
-FACT_COLUMNS = {
-    kind: ["year"] + [f.name for f in fields] for kind, fields in _FACT_FIELDS.items()
+MERGE_AFTER = 32
+
+# Facts of both logs share a table; badge and direction are null for a
+# publication, author_text and publication_id for an entry or exit.
+FACTS = "badge int, signed_hour int, direction int, author_text string, publication_id string, year int"
+FACT_COLUMNS = ["year", "badge", "signed_hour", "direction", "author_text", "publication_id"]
+SCHEMAS = {
+    "lines": f"log string, line_id long, line string, reason string, outcome string, {FACTS}",
+    "facts": FACTS,
+    "report": "badge int, author_text string, count_pub long, hours long, year int",
 }
-COMMITS_SCHEMA = StructType(
-    [
-        StructField("version", LongType()),
-        StructField("slice", StringType()),
-        StructField("table", StringType()),
-        StructField("years", ArrayType(IntegerType())),
-        StructField("committed_at", TimestampType()),
-    ]
-)
+COMMITS = "version long, slice string, part string, merged boolean, committed_at timestamp"
 
 
 class ReportStore:
-    """A folder holding the compacted facts, quarantine and report versions of one report."""
+    """A folder that holds a report, the facts behind it and the lines that could not be read."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._version: int | None = None
-        self._year_versions: dict[str, dict[int, int]] | None = None
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        self._parts: list[str] | None = None
+        self._version = 0
 
     def create(self) -> ReportStore:
-        """Create an empty store."""
-        empty = self.spark.createDataFrame
-        empty([], COMMITS_SCHEMA).write.mode("errorifexists").parquet(self.path("commits"))
-        for kind, schema in CLASSIFIED_SCHEMAS.items():
-            empty([], schema).write.mode("errorifexists").partitionBy(
-                "slice", "outcome", "year"
-            ).parquet(self.path(f"classified/{kind}"))
+        """Create an empty store; an existing folder is an error."""
+        self.spark.createDataFrame([], COMMITS).write.mode("errorifexists").parquet(f"{self.root}/commits")
         return self
 
-    def classified(self, kind: str) -> DataFrame:
-        """Every stored slice row of one log, as written by :func:`apply_slice`."""
-        return self.spark.read.schema(CLASSIFIED_SCHEMAS[kind]).parquet(
-            self.path(f"classified/{kind}")
-        )
-
-    def quarantine(self) -> DataFrame:
-        """(log, line_id, line, reason) of every unreadable line applied so far, each once."""
-        parts = [
-            self.classified(kind).where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
-            for kind in CLASSIFIED_SCHEMAS
-        ]
-        return parts[0].unionByName(parts[1]).dropDuplicates(["log", "line_id"])
+    def parts(self) -> list[str]:
+        """The parts that make up the present content: the last merged one and all after it."""
+        if self._parts is None:
+            commits = self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits")
+            last_merged = commits.where("merged").agg(F.coalesce(F.max("version"), F.lit(0)).alias("since"))
+            rows = commits.join(F.broadcast(last_merged), F.col("version") >= F.col("since")).select("version", "part").collect()
+            self._parts = [row["part"] for row in sorted(rows)]
+            self._version = max((row["version"] for row in rows), default=0)
+        return list(self._parts)
 
     def current_version(self) -> int:
-        """The highest committed version (read once, then tracked by this writer)."""
-        if self._version is None:
-            commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("commits"))
-            latest = commits.agg(F.max("version")).first()[0]
-            self._version = 0 if latest is None else int(latest)
+        """The number of parts committed so far."""
+        self.parts()
         return self._version
 
-    def year_versions(self, table: str = "report") -> dict[int, int]:
-        """For each year of a versioned table, the version holding its current rows.
-
-        One entry per table and calendar year: a bound that does not grow
-        with the data, so the map is read into the driver (once, then
-        tracked by this writer).
-        """
-        if self._year_versions is None:
-            commits = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("commits"))
-            rows = (
-                commits.where(F.col("table").isNotNull())
-                .select("version", "table", F.explode("years").alias("year"))
-                .groupBy("table", "year")
-                .agg(F.max("version").alias("version"))
-                .collect()
-            )
-            mapping: dict[str, dict[int, int]] = {}
-            for row in rows:
-                mapping.setdefault(row["table"], {})[row["year"]] = row["version"]
-            self._year_versions = mapping
-        return dict(self._year_versions.get(table, {}))
-
-    def commit(self, version: int, slice_id: str, written: dict[str, list[int]]) -> None:
-        """Record the years of each table written as ``version`` for ``slice_id``.
-
-        One row per table written, all in a single append, so the commit is
-        one atomic write.
-        """
-        rows = [(version, slice_id, table, sorted(years)) for table, years in written.items()]
-        if not rows:
-            rows = [(version, slice_id, None, [])]
-        self.spark.createDataFrame(
-            rows, "version long, slice string, table string, years array<int>"
-        ).select(
-            "version", "slice", "table", "years", F.current_timestamp().alias("committed_at")
-        ).coalesce(1).write.mode("append").parquet(self.path("commits"))
-        self._version = version
-        mapping = self._year_versions if self._year_versions is not None else {}
-        for table, years in written.items():
-            mapping.setdefault(table, {}).update({year: version for year in years})
-        self._year_versions = mapping
-
-    def read_years(
-        self, table: str, years: list[int] | None = None, versions: dict[int, int] | None = None
-    ) -> DataFrame:
-        """Current rows of a versioned table, for ``years`` (all years when None).
-
-        ``versions`` overrides the committed version of some years (rows
-        written for a commit that is still being prepared).
-        """
-        current = self.year_versions(table)
-        current.update(versions or {})
-        wanted = sorted(current if years is None else set(years) & set(current))
-        schema = STORED_SCHEMAS[table]
-        columns = ["year"] + [f.name for f in schema.fields if f.name not in ("version", "year")]
+    def read(self, table: str, parts: list[str] | None = None) -> DataFrame:
+        """Rows of one table (``lines``, ``facts`` or ``report``) in ``parts``, or in all present ones."""
+        wanted = self.parts() if parts is None else parts
         if not wanted:
-            return self.spark.createDataFrame([], StructType([schema[c] for c in columns]))
-        paths = [self.path(f"{table}/version={current[y]}/year={y}") for y in wanted]
-        return (
-            self.spark.read.schema(schema)
-            .option("basePath", self.path(table))
-            .parquet(*paths)
-            .select(*columns)
-        )
-
-    def attendance_facts(self) -> DataFrame:
-        """(year, person_id, signed_hour, direction): every distinct attendance fact."""
-        return self.read_years(FACT_TABLES[ATTENDANCE])
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        files = self.spark.read.schema(f"{SCHEMAS[table]}, part string").option("basePath", f"{self.root}/{table}")
+        return files.parquet(*[self.path(part, table) for part in wanted]).drop("part")
+
+    def path(self, part: str, table: str) -> str:
+        return f"{self.root}/{table}/part={part}"
+
+    def write(self, rows: DataFrame, part: str, table: str) -> None:
+        folders = ["outcome", "year"] if table == "lines" else ["year"]
+        rows.write.mode("errorifexists").partitionBy(*folders).parquet(self.path(part, table))
+
+    def commit(self, part: str, slice_id: str | None) -> int:
+        """Make a part visible to readers; without a slice it replaces all parts before."""
+        parts, version = self.parts(), self.current_version() + 1
+        self.spark.range(1).select(
+            F.lit(version).cast("long").alias("version"),
+            F.lit(slice_id).cast("string").alias("slice"),
+            F.lit(part).alias("part"),
+            F.lit(slice_id is None).alias("merged"),
+            F.current_timestamp().alias("committed_at"),
+        ).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        self._parts = [part] if slice_id is None else [*parts, part]
+        self._version = version
+        return version
 
-    def publication_facts(self) -> DataFrame:
-        """(year, person_id, publication_id): every distinct publication fact."""
-        return self.read_years(FACT_TABLES[PUBLICATION])
+    def quarantine(self) -> DataFrame:
+        """(log, line_id, line, reason) of every unreadable line applied so far, each once."""
+        unreadable = self.read("lines").where("outcome = 'quarantine'")
+        return unreadable.select(*QUARANTINE_COLUMNS).dropDuplicates(["log", "line_id"])
+
+    def changes(self, years: list[int] | None = None) -> DataFrame:
+        """(year, badge, author_text, count_pub, hours): the changes of every report key, added up."""
+        rows = self.read("report")
+        if years is not None:
+            rows = rows.where(F.col("year").isin(years))
+        return rows.groupBy("year", "badge", "author_text").agg(
+            F.sum("count_pub").alias("count_pub"), F.sum("hours").alias("hours")
+        )
 
     def report(self, years: list[int] | None = None) -> DataFrame:
         """(year, person_id, count_pub, hours): the current report, or only ``years``."""
-        return self.read_years("report", years)
+        changes = self.changes(years)
+        return combine_yearly(
+            changes.where("author_text is null").select("year", F.col("badge").alias("person_id"), "hours"),
+            changes.where("author_text is not null").select("year", F.col("author_text").alias("person_id"), "count_pub"),
+        )
 
 
-def _with_match_key(df: DataFrame) -> DataFrame:
-    """Add (badge, text): the badge for person texts reading as integers, else the text."""
-    badge = strict_int(F.col("person_id"))
-    return df.select(
-        "*", badge.alias("badge"), F.when(badge.isNull(), F.col("person_id")).alias("text")
-    )
+def _classified(attendance_rows: DataFrame, publication_rows: DataFrame) -> DataFrame:
+    """Unreadable lines and distinct facts of both logs in one table."""
+    attendance = classified_rows(attendance_rows, ATTENDANCE).withColumnRenamed("person_id", "badge")
+    publications = classified_rows(publication_rows, PUBLICATION).withColumnRenamed("person_id", "author_text")
+    return attendance.unionByName(publications, allowMissingColumns=True)
 
 
-_FACT_YEAR_FOLDER = re.compile(r"/outcome=fact/year=(-?[0-9]+)/")
+def _new_part() -> str:
+    return f"p{uuid.uuid4().hex}"
 
 
-def _fact_years_written(store: ReportStore, kind: str, slice_id: str) -> list[int]:
-    """Years of the facts a slice just wrote, read from its partition folders.
+_YEAR_FOLDER = re.compile(r"/outcome=fact/year=(-?[0-9]+)/")
 
-    The file listing happens in the driver and runs no Spark job; there is
-    one folder per calendar year.
-    """
-    files = (
-        store.spark.read.schema(CLASSIFIED_SCHEMAS[kind])
-        .parquet(store.path(f"classified/{kind}/slice={slice_id}"))
-        .inputFiles()
-    )
-    years = {int(m.group(1)) for f in files if (m := _FACT_YEAR_FOLDER.search(f))}
-    return sorted(years)
-
-
-def apply_slice(
-    store: ReportStore,
-    attendance_rows: DataFrame,
-    publication_rows: DataFrame,
-    slice_id: str,
-) -> int:
-    """Merge one slice of raw log rows into the store; return the new version.
-
-    Both inputs hold ``line_id`` and ``line``.  Each log's slice is scanned
-    and parsed once into the store's classified table: unreadable lines
-    form the slice's quarantine, readable ones its distinct facts.  The
-    facts are merged into the compacted facts of their years, the report
-    rows whose keys the slice touches are rebuilt from them, and the new
-    version is committed.
-    """
-    slice_facts = {}
-    for kind, rows in ((ATTENDANCE, attendance_rows), (PUBLICATION, publication_rows)):
-        target = store.path(f"classified/{kind}/slice={slice_id}")
-        classified_rows(rows, kind).write.mode("overwrite").partitionBy("outcome", "year").parquet(
-            target
-        )
-        slice_facts[kind] = (
-            store.classified(kind)
-            .where((F.col("slice") == slice_id) & (F.col("outcome") == "fact"))
-            .select(*FACT_COLUMNS[kind])
-        )
 
-    # The years each log's facts fall in: one value per calendar year.
-    fact_years = {kind: _fact_years_written(store, kind, slice_id) for kind in slice_facts}
-    years = sorted(set(fact_years[ATTENDANCE]) | set(fact_years[PUBLICATION]))
-    version = store.current_version() + 1
-
-    written: dict[str, list[int]] = {}
-    for kind, table in FACT_TABLES.items():
-        if fact_years[kind]:
-            merged = (
-                store.read_years(table, fact_years[kind])
-                .unionByName(slice_facts[kind])
-                .distinct()
-            )
-            merged.write.mode("overwrite").partitionBy("year").parquet(
-                store.path(f"{table}/version={version}")
-            )
-            written[table] = fact_years[kind]
-    fact_versions = {
-        kind: {year: version for year in fact_years[kind]} for kind in FACT_TABLES
-    }
-    att_facts = store.read_years(FACT_TABLES[ATTENDANCE], years, fact_versions[ATTENDANCE])
-    pub_facts = store.read_years(FACT_TABLES[PUBLICATION], years, fact_versions[PUBLICATION])
-
-    # Keys touched by the slice.  They only feed semi and anti joins, where a
-    # repeated key changes nothing, so they are not de-duplicated.
-    touched = slice_facts[ATTENDANCE].select(
-        "year", F.col("person_id").alias("badge"), F.lit(None).cast("string").alias("text")
-    ).unionByName(_with_match_key(slice_facts[PUBLICATION]).select("year", "badge", "text"))
-    touched_badges = touched.where(F.col("badge").isNotNull()).select("year", "badge")
-    touched_texts = touched.where(F.col("text").isNotNull()).select("year", "text")
-
-    att_history = att_facts.join(
-        touched_badges.withColumnRenamed("badge", "person_id"), ["year", "person_id"], "left_semi"
-    )
-    pub_keyed = _with_match_key(pub_facts)
-    pub_history = pub_keyed.join(touched_badges, ["year", "badge"], "left_semi").unionByName(
-        pub_keyed.join(touched_texts, ["year", "text"], "left_semi")
-    )
-    # Compacted facts are already distinct.
-    rebuilt = combine_yearly(
-        yearly_hours(att_history),
-        yearly_publications(pub_history.select(*FACT_COLUMNS[PUBLICATION])),
-    )
+def apply_slice(store: ReportStore, attendance_rows: DataFrame, publication_rows: DataFrame, slice_id: str) -> int:
+    """Merge one slice of raw log rows (``line_id``, ``line``) into the store; return the new version."""
+    part = _new_part()
+    store.write(_classified(attendance_rows, publication_rows), part, "lines")
+    lines = store.read("lines", [part])
 
-    # Only the touched years of the report are rewritten.
-    prev_keyed = _with_match_key(store.report(years))
-    carried = (
-        prev_keyed.join(touched_badges, ["year", "badge"], "left_anti")
-        .join(touched_texts, ["year", "text"], "left_anti")
-        .select(*REPORT_SCHEMA.fieldNames())
+    # Only stored facts of the same calendar years can be equal; their folders tell which.
+    years = sorted({int(m.group(1)) for file in lines.inputFiles() if (m := _YEAR_FOLDER.search(file))})
+    known = store.read("facts").where(F.col("year").isin(years)).alias("known")
+    found = lines.where("outcome = 'fact'").select(*FACT_COLUMNS).alias("found")
+    same = [F.col(f"found.{c}").eqNullSafe(F.col(f"known.{c}")) for c in FACT_COLUMNS]
+    store.write(found.join(known, same, "left_anti"), part, "facts")
+
+    changed = store.read("facts", [part]).groupBy("year", "badge", "author_text")
+    store.write(
+        changed.agg(
+            F.count("publication_id").alias("count_pub"),
+            F.coalesce(F.sum("signed_hour"), F.lit(0)).cast("long").alias("hours"),
+        ),
+        part,
+        "report",
     )
-    if years:
-        carried.unionByName(rebuilt).write.mode("overwrite").partitionBy("year").parquet(
-            store.path(f"report/version={version}")
-        )
-        written["report"] = years
-    store.commit(version, slice_id, written)
-    return version
+    version = store.commit(part, slice_id)
+    return merge_parts(store) if len(store.parts()) > MERGE_AFTER else version
+
+
+def merge_parts(store: ReportStore) -> int:
+    """Move the content of all present parts into one; return the new version.  The report stays as it is."""
+    part = _new_part()
+    unreadable = store.quarantine().select("*", F.lit("quarantine").alias("outcome"), F.lit(None).cast("int").alias("year"))
+    store.write(unreadable, part, "lines")
+    store.write(store.read("facts").repartition("year", F.pmod(F.xxhash64("badge", "author_text"), F.lit(64))), part, "facts")
+    store.write(store.changes(), part, "report")
+    return store.commit(part, None)
 
 
 def refresh_by_landing_period(
