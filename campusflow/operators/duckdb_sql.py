@@ -435,3 +435,36 @@ SELECT year, organization, count(*) AS people, sum(hours) AS hours, CAST(sum(pub
             THEN corr(hours, publications) END AS correlation
 FROM figures JOIN members USING (person_id) WHERE organization <> '' GROUP BY ALL
 """
+
+# Of the digits beyond ASCII, the logs hold Arabic-Indic ones.
+REPAIRED_LINES_SQL = CLASSIFIED_LINES + r"""
+, reopened AS (
+    SELECT log, line_id, reason, string_split(rtrim(regexp_extract(replace(rtrim(
+        regexp_replace(line, '\[[^\]]*\]', '', 'g'), chr(10)), chr(10), ', '), '^[^\[\]]*', 0), '|'), '|') AS f
+    FROM classified_lines WHERE reason IS NOT NULL
+), loosened AS (
+    SELECT *,
+        regexp_extract(f[1], '^[\p{Z}\x09-\x0D\x{85}]*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?[\p{Z}\x09-\x0D\x{85}]*$',
+            ['y', 'm', 'd', 'h', 'i', 's']) AS t,
+        list_transform(f[3:4], lambda x: translate(
+            regexp_replace(x, '^[\p{Z}\x09-\x0D\x{85}]+|[\p{Z}\x09-\x0D\x{85}]+$', '', 'g'), '٠١٢٣٤٥٦٧٨٩', '0123456789')) AS n
+    FROM reopened WHERE len(f) >= 4
+), numbered AS (
+    SELECT *, TRY_CAST(t.y AS INTEGER) AS y, TRY_CAST(t.m AS INTEGER) AS m, TRY_CAST(t.d AS INTEGER) AS d,
+        TRY_CAST(t.h AS INTEGER) AS h, TRY_CAST(t.i AS INTEGER) AS i, TRY_CAST(t.s AS INTEGER) AS s,
+        CASE WHEN log = 'publication' THEN f[3:4]
+             WHEN regexp_full_match(n[1], '[+-]?[0-9]+') AND regexp_full_match(n[2], '[+-]?[0-9]+')
+                  AND TRY_CAST(n[1] AS INTEGER) IS NOT NULL AND TRY_CAST(n[2] AS INTEGER) IS NOT NULL
+             THEN [CAST(TRY_CAST(n[1] AS INTEGER) AS VARCHAR), CAST(TRY_CAST(n[2] AS INTEGER) AS VARCHAR)] END AS ids
+    FROM loosened
+), timed AS (
+    SELECT *, CAST(make_date(y, m, 1) AS TIMESTAMP) + to_days(least(d, day(last_day(make_date(y, m, 1)))) - 1)
+              + to_hours(h) + to_minutes(i) + to_seconds(s) AS ts
+    FROM numbered
+    WHERE y >= 1 AND m BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31
+      AND ((h <= 23 AND i <= 59 AND s <= 59) OR (h = 24 AND i = 0 AND s = 0))
+)
+SELECT log, line_id, reason,
+       array_to_string(list_concat([strftime(ts, '%Y-%m-%d %H:%M:%S'), f[2]], ids, f[5:]), '|') AS repaired
+FROM timed WHERE ids IS NOT NULL
+"""

@@ -70,8 +70,8 @@ class ReportStore:
         """The parts that make up the present content: the last merged one and all after it."""
         if self._parts is None:
             commits = self.spark.read.schema(COMMITS).parquet(f"{self.root}/commits")
-            last_merged = commits.where("merged").agg(F.coalesce(F.max("version"), F.lit(0)).alias("since"))
-            rows = commits.join(F.broadcast(last_merged), F.col("version") >= F.col("since")).select("version", "part").collect()
+            last_merged = commits.where("merged").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+            rows = commits.where(F.col("version") >= last_merged).select("version", "part").collect()
             self._parts = [row["part"] for row in sorted(rows)]
             self._version = max((row["version"] for row in rows), default=0)
         return list(self._parts)

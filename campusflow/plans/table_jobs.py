@@ -24,6 +24,7 @@ from campusflow.operators import (
     visits,
     yearly,
 )
+from campusflow.plans import repair
 from campusflow.plans import report as report_plan
 from campusflow.sources import report_files
 from campusflow.sources.tables import (
@@ -108,6 +109,11 @@ def invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.invalid_lines(*_logs(spark, folder))
 
 
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """(log, line_id, reason, repaired): malformed lines whose meaning is beyond doubt, put right."""
+    return repair.repair_quarantine(*_logs(spark, folder), fresh_dir(spark, "quarantine-repair"))
+
+
 def attendance_facts(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, year, person_id, signed_hour, direction) per readable attendance line."""
     return facts.attendance_facts(_attendance_events(spark, folder))

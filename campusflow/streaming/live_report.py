@@ -4,7 +4,7 @@ Both feeds are read as streams of raw rows (``line_id``, ``line``), tagged
 with their log and unioned into one streaming query.  Each micro-batch is
 merged into a :class:`~campusflow.plans.incremental.ReportStore` with
 ``foreachBatch``: unreadable lines go to the quarantine, readable ones
-become facts, and the report rows they touch are rebuilt.
+become facts, and new facts change the report rows of their people.
 
 No watermark is used: a line that lands days late or twice still counts
 exactly as in the batch report, because facts are de-duplicated against
@@ -12,9 +12,9 @@ the whole stored history of their key.  That history lives in the store's
 Parquet tables rather than in the streaming state store: the live report,
 the batch refresh and plain batch reads then share one format, and the
 state stays compact (distinct facts per year) instead of growing with an
-unbounded de-duplication state.  A micro-batch re-run after a
-restart has the same batch id, overwrites its own slice and rebuilds the
-same rows, so the end state does not depend on where the query stopped.
+unbounded de-duplication state.  A micro-batch that runs again after a
+restart finds its facts stored and changes nothing, so the end state does not
+depend on where the query stopped.
 """
 
 from __future__ import annotations
@@ -38,9 +38,8 @@ def start_live_report(
 ) -> StreamingQuery:
     """Start the query that merges every micro-batch of both feeds into ``store``.
 
-    Slices are named after the checkpoint and the batch id: a restart from
-    the same checkpoint re-applies a batch under the same name (idempotent),
-    while another checkpoint feeding the same store never reuses a name.
+    Slices are named after the checkpoint and the batch id, so the store's
+    commits tell which batch of which query each part came from.
     """
     checkpoint_tag = hashlib.sha1(checkpoint_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     rows = attendance_stream.select(

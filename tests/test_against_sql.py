@@ -41,6 +41,7 @@ CASES = [
     (J.peak_occupancy, R.MOST_VISITS_AT_ONCE_SQL),
     (J.badge_conflicts, R.OVERLAPPING_VISITS_SQL),
     (J.publication_register, R.PUBLICATION_RECORDS_SQL),
+    (J.quarantine_repair, R.REPAIRED_LINES_SQL),
     (J.report_history, R.REPORT_VERSIONS_SQL),
     (J.presence_and_publications, R.PRESENCE_OF_MEMBERS_SQL),
     (J.approx_active_people, R.PEOPLE_PER_YEAR_SQL),
