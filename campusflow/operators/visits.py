@@ -86,25 +86,28 @@ def paired_visit_hours(events: DataFrame) -> DataFrame:
 def _with_next_event(moves: DataFrame, keys: tuple[str, ...] = ("person_id",)) -> DataFrame:
     """``moves`` with time and direction of the next event of the same ``keys``, ``next_ts`` and ``next_dir``.
 
-    ``moves`` has one row per key, time and direction; its other columns stay.
+    ``moves`` has one row per key, time and direction, which is an entry or an
+    exit; its other columns stay.
     """
     in_day = Window.partitionBy(*keys, "day").orderBy("ts", "direction")
-    with_next = moves.withColumn("day", F.col("ts").cast("date")).select(
+    with_day = _dealt(moves.withColumn("day", F.col("ts").cast("date")), *keys, "day")
+    with_next = with_day.select(
         "*",
         F.lead("ts").over(in_day).alias("_next_ts"),
         F.lead("direction").over(in_day).alias("_next_dir"),
-        F.row_number().over(in_day).alias("_place"),
     )
 
-    # First event of the next active day, for the last event of each day.
-    day_bounds = with_next.where("_place = 1").select(
-        *keys, "day", F.struct("ts", "direction").alias("_first")
+    # First event of the next active day, for the last event of each day.  At
+    # the day's first second an entry comes before an exit.
+    day_bounds = with_day.groupBy(*keys, "day").agg(
+        F.min("ts").alias("_first_ts"), F.min(F.when(F.col("direction") == ENTRY, F.col("ts"))).alias("_first_entry")
     )
+    first_direction = F.when(F.col("_first_entry") == F.col("_first_ts"), F.lit(ENTRY)).otherwise(F.lit(EXIT))
     across_days = Window.partitionBy(*keys).orderBy("day")
-    next_day_first = day_bounds.select(
+    next_day_first = _dealt(day_bounds, *keys).select(
         *keys,
         "day",
-        F.lead("_first").over(across_days).alias("_following"),
+        F.lead(F.struct(F.col("_first_ts").alias("ts"), first_direction.alias("direction"))).over(across_days).alias("_following"),
     )
     return with_next.join(next_day_first, [*keys, "day"], "left").select(
         *moves.columns,
@@ -115,6 +118,15 @@ def _with_next_event(moves: DataFrame, keys: tuple[str, ...] = ("person_id",)) -
     )
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to all of the session's shuffle partitions.
+
+    Left alone, Spark joins small partitions up to a size in compressed bytes;
+    sorted in memory such a partition takes many times as much.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _is_visit() -> Column:
     """Whether an event is an entry directly followed by an exit; never null."""
     return F.coalesce((F.col("direction") == ENTRY) & (F.col("next_dir") == EXIT), F.lit(False))
