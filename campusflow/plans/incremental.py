@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators.parsing import ATTENDANCE, PUBLICATION
 from campusflow.operators.yearly import combine_yearly
-from campusflow.plans.report import QUARANTINE_COLUMNS, classified_rows
+from campusflow.plans.report import QUARANTINE_COLUMNS, line_outcomes
 
 MERGE_AFTER = 32
 
@@ -133,10 +133,10 @@ class ReportStore:
         )
 
 
-def _classified(attendance_rows: DataFrame, publication_rows: DataFrame) -> DataFrame:
-    """Unreadable lines and distinct facts of both logs in one table."""
-    attendance = classified_rows(attendance_rows, ATTENDANCE).withColumnRenamed("person_id", "badge")
-    publications = classified_rows(publication_rows, PUBLICATION).withColumnRenamed("person_id", "author_text")
+def outcomes_of_both(attendance_rows: DataFrame, publication_rows: DataFrame) -> DataFrame:
+    """One row per line of both logs, which may be streams: an unreadable line or a fact."""
+    attendance = line_outcomes(attendance_rows, ATTENDANCE).withColumnRenamed("person_id", "badge")
+    publications = line_outcomes(publication_rows, PUBLICATION).withColumnRenamed("person_id", "author_text")
     return attendance.unionByName(publications, allowMissingColumns=True)
 
 
@@ -149,8 +149,13 @@ _YEAR_FOLDER = re.compile(r"/outcome=fact/year=(-?[0-9]+)/")
 
 def apply_slice(store: ReportStore, attendance_rows: DataFrame, publication_rows: DataFrame, slice_id: str) -> int:
     """Merge one slice of raw log rows (``line_id``, ``line``) into the store; return the new version."""
+    return apply_outcomes(store, outcomes_of_both(attendance_rows, publication_rows), slice_id)
+
+
+def apply_outcomes(store: ReportStore, outcomes: DataFrame, slice_id: str) -> int:
+    """Merge a slice given as :func:`outcomes_of_both`, which is read once; return the new version."""
     part = _new_part()
-    store.write(_classified(attendance_rows, publication_rows), part, "lines")
+    store.write(outcomes.distinct(), part, "lines")
     lines = store.read("lines", [part])
 
     # Only stored facts of the same calendar years can be equal; their folders tell which.

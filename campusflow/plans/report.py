@@ -133,15 +133,11 @@ def _fact_columns(kind: str) -> dict[str, Column]:
     return attendance_fact_columns() if kind == ATTENDANCE else publication_fact_columns()
 
 
-def classified_rows(lines: DataFrame, kind: str) -> DataFrame:
-    """Every unreadable line and every distinct fact of one log, in one table.
+def line_outcomes(lines: DataFrame, kind: str) -> DataFrame:
+    """One row per line of one log, which may be a stream: what the report makes of it.
 
     ``outcome`` is ``fact`` or ``quarantine``.  Quarantine rows carry
-    (log, line_id, line, reason), one per unreadable line (line ids are
-    unique).  Fact rows carry only the fact columns of the log, one per
-    distinct fact: the de-duplication is a single aggregation over both
-    kinds of rows, combined map-side, so repeated facts (a busy badge, a
-    re-sent publication) collapse before they are shuffled or written.
+    (log, line_id, line, reason), fact rows only the fact columns of the log.
     """
     readable = is_readable()
     return classify_lines(lines, kind).select(
@@ -151,7 +147,19 @@ def classified_rows(lines: DataFrame, kind: str) -> DataFrame:
         F.when(~readable, F.col("line")).alias("line"),
         F.col("reason"),
         *[F.when(readable, column).alias(name) for name, column in _fact_columns(kind).items()],
-    ).distinct()
+    )
+
+
+def classified_rows(lines: DataFrame, kind: str) -> DataFrame:
+    """Every unreadable line and every distinct fact of one log, in one table.
+
+    These are the distinct rows of :func:`line_outcomes`: one per unreadable
+    line (line ids are unique) and one per distinct fact.  The de-duplication
+    is a single aggregation over both kinds of rows, combined map-side, so
+    repeated facts (a busy badge, a re-sent publication) collapse before they
+    are shuffled or written.
+    """
+    return line_outcomes(lines, kind).distinct()
 
 
 def write_quarantined_report(

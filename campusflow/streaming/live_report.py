@@ -1,7 +1,7 @@
 """Keep the yearly report current while both logs arrive as streams.
 
-Both feeds are read as streams of raw rows (``line_id``, ``line``), tagged
-with their log and unioned into one streaming query.  Each micro-batch is
+Both feeds are read as streams of raw rows (``line_id``, ``line``), parsed
+and unioned into one streaming query.  Each micro-batch is read once and
 merged into a :class:`~campusflow.plans.incremental.ReportStore` with
 ``foreachBatch``: unreadable lines go to the quarantine, readable ones
 become facts, and new facts change the report rows of their people.
@@ -22,11 +22,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from campusflow.operators.parsing import ATTENDANCE, PUBLICATION
-from campusflow.plans.incremental import ReportStore, apply_slice
+from campusflow.plans.incremental import ReportStore, apply_outcomes, outcomes_of_both
 
 
 def start_live_report(
@@ -42,23 +40,12 @@ def start_live_report(
     commits tell which batch of which query each part came from.
     """
     checkpoint_tag = hashlib.sha1(checkpoint_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    rows = attendance_stream.select(
-        F.lit(ATTENDANCE).alias("log"), "line_id", "line"
-    ).unionByName(publication_stream.select(F.lit(PUBLICATION).alias("log"), "line_id", "line"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            apply_slice(
-                store,
-                batch.where(F.col("log") == ATTENDANCE).select("line_id", "line"),
-                batch.where(F.col("log") == PUBLICATION).select("line_id", "line"),
-                slice_id=f"stream-{checkpoint_tag}-{batch_id:012d}",
-            )
-        finally:
-            batch.unpersist()
-
-    writer = rows.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
+        apply_outcomes(store, batch, slice_id=f"stream-{checkpoint_tag}-{batch_id:012d}")
+
+    outcomes = outcomes_of_both(attendance_stream.select("line_id", "line"), publication_stream.select("line_id", "line"))
+    writer = outcomes.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -5,7 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
-from campusflow.plans.incremental import ReportStore, apply_slice, merge_parts, refresh_by_landing_period
+from campusflow.plans.incremental import (
+    ReportStore,
+    apply_outcomes,
+    apply_slice,
+    merge_parts,
+    outcomes_of_both,
+    refresh_by_landing_period,
+)
 from campusflow.plans.report import quarantined_report
 from helpers import data_dir, log_table, report_rows
 
@@ -83,3 +90,19 @@ def test_unfinished_parts_are_not_read(spark):
     store.write(store.read("facts"), "stopped", "facts")
     store.write(store.read("report"), "stopped", "report")
     assert report_rows(ReportStore(spark, store.root).report()) == before
+
+
+def test_a_slice_reads_every_line_once(spark):
+    store = ReportStore(spark, os.path.join(tempfile.mkdtemp(), "store")).create()
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    outcomes = outcomes_of_both(log_table(spark, SLICE_1_A), log_table(spark, SLICE_1_P, 100))
+    apply_outcomes(store, spark.createDataFrame(outcomes.rdd.map(counted), outcomes.schema), "one")
+    assert reads.value == len(SLICE_1_A + SLICE_1_P)
+    assert report_rows(store.report()) == report_rows(
+        quarantined_report(log_table(spark, SLICE_1_A), log_table(spark, SLICE_1_P, 100)).report
+    )
