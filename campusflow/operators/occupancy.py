peak_occupancy: shuffle each event and each visit once

Symptom: peak_occupancy wrote six times as much shuffle as it read from the log, and read the log twice.
Evidence: Dropping repeated events, ordering a day and finding the next day's first event each shuffled all events; the sweep shuffled three rows per visit, then again. The step for the next day needed other columns, so the log was parsed a second time for it.
Fix: Deal events by badge and day before dropping copies, which orders the day in place, and pass only each day's last event on to the next day, without a join. Deal visits by organisation and day before turning them into changes. Other jobs on visits share the first part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1053 -> 720 s, shuffle 5.34 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 436 -> 126 MB; at 6 GB of input CPU 4805 -> 3357 s, shuffle 31.55 -> 11.27 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.14 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 436 -> 570 MB; with hot keys, at 1 GB of input CPU 1053 -> 835 s, shuffle 5.34 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 436 -> 126 MB.

@@ -2,11 +2,12 @@
 
 Both jobs start from :func:`campusflow.operators.visits.organization_visits`.
 
-Scale.  The sweep over entry and exit times runs per organisation and day, on
-one row per second in which the number of visits changes: at most 86,400 rows
-a window.  What earlier days leave on site is a running sum over one row per
-organisation and day.  Overlapping visits meet by badge and day, so even a
-badge that many people share is spread over the calendar.
+Scale.  A visit is shuffled once, to the organisation and day of its entry and
+exit.  The sweep there runs on one row per second in which the number of visits
+changes: at most 86,400 rows a window.  What earlier days leave on site is a
+running sum over one row per organisation and day.  Overlapping visits meet by
+badge and day, so even a badge that many people share is spread over the
+calendar.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.operators.visits import organization_visits
+from campusflow.operators.visits import dealt, organization_visits
 
 
 def peak_occupancy(events: DataFrame) -> DataFrame:
@@ -25,16 +26,19 @@ def peak_occupancy(events: DataFrame) -> DataFrame:
     Days on which no visit of some length begins have no row.
     """
     visits = organization_visits(events).where("entered < left")
-    midnight = F.to_date("entered").cast("timestamp_ntz")
+    # One row for each day on which the visit changes the number on site.
+    days = F.explode(F.array_distinct(F.array(F.to_date("entered"), F.to_date("left"))))
+    by_day = dealt(visits.select("organization", "entered", "left", days.alias("day")), "organization", "day")
     changes = F.array(
         F.struct(F.col("entered").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("begun")),
         F.struct(F.col("left").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("begun")),
         # The day's first moment counts too, whether or not anybody moves then.
-        F.struct(midnight.alias("at"), F.lit(0).alias("change"), F.lit(0).alias("begun")),
+        F.struct(F.col("day").cast("timestamp_ntz").alias("at"), F.lit(0).alias("change"), F.lit(0).alias("begun")),
     )
     per_second = (
-        visits.select("organization", F.inline(changes))
-        .groupBy("organization", F.to_date("at").alias("day"), "at")
+        by_day.select("organization", "day", F.inline(changes))
+        .where(F.to_date("at") == F.col("day"))
+        .groupBy("organization", "day", "at")
         .agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
     )
     so_far = Window.partitionBy("organization", "day").orderBy("at")

@@ -4,14 +4,12 @@ Per badge, events are ordered by time, an entry before an exit at the same
 second.  An entry whose next event is an exit forms a visit; every other
 event is unpaired.  A visit belongs to the year of its entry.
 
-Scale.  Events are first de-duplicated on (badge, time, direction); the
-shuffle for that is keyed on the time too, so a badge holding a large share
-of the log spreads over all reducers.  Ordering then happens per (badge,
-day): after de-duplication a day holds at most 2 x 86,400 events of one
-badge, whatever the size of the log, so no window partition can grow with
-the data.  The only cross-day step works on one summary row per badge and
-day (its first and last event), a table bounded by the calendar rather than
-by the number of lines.
+Scale.  Each event is shuffled once, by badge and day; there repeated events
+are dropped and the rest ordered.  A badge holding a large share of the log
+thus spreads over the calendar, and without copies a day holds at most
+2 x 86,400 events of it, whatever the size of the log.  The only cross-day step
+works on the last event of each badge and day, a table bounded by the calendar
+rather than by the number of lines.
 """
 
 from __future__ import annotations
@@ -34,9 +32,8 @@ def paired_visit_hours(events: DataFrame) -> DataFrame:
         events.where(F.col("direction").isin(ENTRY, EXIT))
         .where(F.col("person_id").isNotNull() & F.col("ts").isNotNull())
         .select("person_id", "ts", "direction")
-        .distinct()
     )
-    linked = _with_next_event(moves)
+    linked = _with_next_event(_dealt_by_day(moves, "person_id"))
 
     is_visit = _is_visit()
     seconds = F.when(is_visit, F.timestamp_diff("SECOND", F.col("ts"), F.col("next_ts")))
@@ -84,41 +81,37 @@ def paired_visit_hours(events: DataFrame) -> DataFrame:
 
 
 def _with_next_event(moves: DataFrame, keys: tuple[str, ...] = ("person_id",)) -> DataFrame:
-    """``moves`` with time and direction of the next event of the same ``keys``, ``next_ts`` and ``next_dir``.
+    """Each event once, with time and direction of the next one of the same ``keys``, ``next_ts`` and ``next_dir``.
 
-    ``moves`` has one row per key, time and direction, which is an entry or an
-    exit; its other columns stay.
+    ``moves`` are entries and exits from :func:`_dealt_by_day`, alike in their
+    other columns where key, time and direction are.
     """
     in_day = Window.partitionBy(*keys, "day").orderBy("ts", "direction")
-    with_day = _dealt(moves.withColumn("day", F.col("ts").cast("date")), *keys, "day")
-    with_next = with_day.select(
-        "*",
-        F.lead("ts").over(in_day).alias("_next_ts"),
-        F.lead("direction").over(in_day).alias("_next_dir"),
-    )
+    event = F.struct("ts", "direction")
+    linked = moves.select("*", F.lead(event).over(in_day).alias("_next"), F.first(event).over(in_day).alias("_day_first"))
+    # Copies of an event follow each other; only the last has another event next.
+    linked = linked.where(~F.col("_next").eqNullSafe(event))
 
-    # First event of the next active day, for the last event of each day.  At
-    # the day's first second an entry comes before an exit.
-    day_bounds = with_day.groupBy(*keys, "day").agg(
-        F.min("ts").alias("_first_ts"), F.min(F.when(F.col("direction") == ENTRY, F.col("ts"))).alias("_first_entry")
-    )
-    first_direction = F.when(F.col("_first_entry") == F.col("_first_ts"), F.lit(ENTRY)).otherwise(F.lit(EXIT))
+    # The last event of a day is followed by the first one of the next active day.
     across_days = Window.partitionBy(*keys).orderBy("day")
-    next_day_first = _dealt(day_bounds, *keys).select(
-        *keys,
-        "day",
-        F.lead(F.struct(F.col("_first_ts").alias("ts"), first_direction.alias("direction"))).over(across_days).alias("_following"),
-    )
-    return with_next.join(next_day_first, [*keys, "day"], "left").select(
-        *moves.columns,
-        F.coalesce(F.col("_next_ts"), F.col("_following.ts")).alias("next_ts"),
-        F.when(F.col("_next_ts").isNotNull(), F.col("_next_dir"))
-        .otherwise(F.col("_following.direction"))
-        .alias("next_dir"),
+    day_ends = dealt(linked.where("_next is null"), *keys).withColumn("_next", F.lead("_day_first").over(across_days))
+    return (
+        linked.where("_next is not null")
+        .unionByName(day_ends)
+        .select(*moves.columns, F.col("_next.ts").alias("next_ts"), F.col("_next.direction").alias("next_dir"))
     )
 
 
-def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+def _dealt_by_day(events: DataFrame, *keys: str) -> DataFrame:
+    """``events`` with their ``day``, those of the same ``keys`` and day together.
+
+    Repeated events meet there too, so dropping them and ordering the day need
+    no further shuffle.
+    """
+    return dealt(events.withColumn("day", F.to_date("ts")), *keys, "day")
+
+
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` dealt by ``keys`` to all of the session's shuffle partitions.
 
     Left alone, Spark joins small partitions up to a size in compressed bytes;
@@ -153,11 +146,12 @@ def organization_visits(events: DataFrame, apart: bool = False) -> DataFrame:
         .select("person_id", "ts", "direction", name.alias("name"))
     )
     if apart:
-        moves = named.where("name is not null").withColumnRenamed("name", "organization").distinct()
-        linked = _with_next_event(moves, ("person_id", "organization"))
+        keys = ("person_id", "organization")
+        moves = named.where("name is not null").withColumnRenamed("name", "organization")
+        linked = _with_next_event(_dealt_by_day(moves, *keys), keys)
     else:
-        moves = named.groupBy("person_id", "ts", "direction").agg(F.coalesce(F.min("name"), F.lit("")).alias("organization"))
-        linked = _with_next_event(moves)
+        copies = _dealt_by_day(named, "person_id").groupBy("person_id", "day", "ts", "direction")
+        linked = _with_next_event(copies.agg(F.coalesce(F.min("name"), F.lit("")).alias("organization")))
     return linked.where(_is_visit()).select(
         "person_id", "organization", F.col("ts").alias("entered"), F.col("next_ts").alias("left")
     )

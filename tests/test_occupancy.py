@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 from campusflow.operators.occupancy import badge_conflicts, peak_occupancy
@@ -69,3 +70,29 @@ def test_conflicts_match_a_comparison_of_all_pairs(spark):
 def test_no_events_give_no_rows(spark):
     empty = spark.createDataFrame([], EVENTS)
     assert peak_occupancy(empty).isEmpty() and badge_conflicts(empty).isEmpty()
+
+
+def shuffles(spark, job) -> int:
+    """Shuffles that ``job`` writes for tables too large to broadcast, without reused ones."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        result = job(spark.createDataFrame(random_events(1), EVENTS))
+        result.collect()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return len(re.findall(r"(?<!, )Exchange hashpartitioning", plan))
+
+
+def test_peaks_shuffle_events_and_visits_once(spark):
+    # Events by badge and day, day ends by badge, visits and then peaks by organisation.
+    assert shuffles(spark, peak_occupancy) == 4
+
+
+def test_copies_of_an_event_change_nothing(spark):
+    rows = random_events(4)
+    once, often = (spark.createDataFrame(r, EVENTS).repartition(3) for r in (rows, rows * 4))
+    for job in (peak_occupancy, badge_conflicts):
+        assert sorted(map(tuple, job(once).collect())) == sorted(map(tuple, job(often).collect()))
