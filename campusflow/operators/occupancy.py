badge_conflicts: compare visits with themselves over one shuffle

Symptom: badge_conflicts wrote four times as much shuffle as it read from the log.
Evidence: The two sides of the comparison held the same visits in different columns, so visits were derived and shuffled twice.
Fix: Compare the days of all visits with themselves. Both sides are now the same rows, shuffled once, and a pair counts on the day on which its later visit begins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 896 -> 714 s, shuffle 4.28 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 4247 -> 3138 s, shuffle 25.55 -> 12.96 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 889 -> 683 s, shuffle 4.28 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -70,26 +70,21 @@ def badge_conflicts(events: DataFrame) -> DataFrame:
     left out.
     """
     visits = organization_visits(events, apart=True).where("entered < left")
-    spell = F.struct("organization", "entered", "left")
-    # Two visits overlap if the later one begins while the earlier one lasts.
-    # They meet on the day on which the later one begins.
+    # Two visits that overlap are both on site when the later one begins, so
+    # they meet on that day.
     last_day = F.to_date(F.col("left") - F.expr("interval 1 second"))
-    earlier = visits.select(
-        "person_id", spell.alias("x"), F.explode(F.sequence(F.to_date("entered"), last_day)).alias("day")
+    stays = visits.select("*", F.explode(F.sequence(F.to_date("entered"), last_day)).alias("day"))
+    begins, ends = F.greatest("a.entered", "b.entered"), F.least("a.left", "b.left")
+    pairs = stays.alias("a").join(
+        stays.alias("b"),
+        (F.col("a.person_id") == F.col("b.person_id"))
+        & (F.col("a.day") == F.col("b.day"))
+        & (F.col("a.organization") < F.col("b.organization"))
+        & (begins < ends)
+        & (F.to_date(begins) == F.col("a.day")),
     )
-    later = visits.select("person_id", spell.alias("y"), F.to_date("entered").alias("day"))
-    pairs = earlier.join(later, ["person_id", "day"]).where(
-        (F.col("x.organization") != F.col("y.organization"))
-        & (F.col("y.entered") < F.col("x.left"))
-        & (
-            (F.col("x.entered") < F.col("y.entered"))
-            | ((F.col("x.entered") == F.col("y.entered")) & (F.col("x.organization") < F.col("y.organization")))
-        )
-    )
-    both = pairs.select("person_id", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    shared = F.timestamp_diff("SECOND", F.greatest("a.entered", "b.entered"), F.least("a.left", "b.left"))
-    return both.select(
-        "person_id",
+    return pairs.select(
+        "a.person_id",
         *[F.col(f"{side}.{field}").alias(f"{name}_{side}") for side in "ab" for field, name in (("organization", "organization"), ("entered", "entry"), ("left", "exit"))],
-        shared.alias("overlap_seconds"),
+        F.timestamp_diff("SECOND", begins, ends).alias("overlap_seconds"),
     )

@@ -96,3 +96,8 @@ def test_copies_of_an_event_change_nothing(spark):
     once, often = (spark.createDataFrame(r, EVENTS).repartition(3) for r in (rows, rows * 4))
     for job in (peak_occupancy, badge_conflicts):
         assert sorted(map(tuple, job(once).collect())) == sorted(map(tuple, job(often).collect()))
+
+
+def test_conflicts_shuffle_visits_once(spark):
+    # Events by badge, organisation and day, day ends by badge and organisation, visits by badge and day.
+    assert shuffles(spark, badge_conflicts) == 3
